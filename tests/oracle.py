@@ -27,15 +27,17 @@ def _norm(v, places):
         if math.isnan(v):
             return None
         return round(v, places) + 0.0
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x, places) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item(), places)
         except (ValueError, AttributeError):
             pass
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x, places) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.date().isoformat()
     if hasattr(v, "isoformat"):

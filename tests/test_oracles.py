@@ -2,7 +2,9 @@
 
 import pytest
 
+from inboxeval.operators import checks as ck
 from inboxeval.operators import extract, joins, marts, truth
+from inboxeval.plans import checks as checks_plan
 from inboxeval.plans import evaluation, warehouse
 
 from .oracle import assert_same
@@ -37,3 +39,20 @@ def test_matches_sql(spark, request, which, name):
     tables_dir = request.getfixturevalue(which)
     fn, sql = CASES[name]
     assert_same(fn(spark, tables_dir), tables_dir, sql, any_of=ANY_OF.get(name, ()))
+
+CHECK_CASES = {
+    name: (getattr(checks_plan, name), getattr(ck, name.upper() + "_SQL"))
+    for name in ("quality_flags", "check_not_null", "check_accepted_values", "check_category_share",
+                 "check_cluster_overflow", "check_critical_route", "check_phishing_labels",
+                 "check_template_coverage", "check_placeholders", "check_template_labels",
+                 "check_duplicate_subjects", "check_episode_composition", "check_cluster_pairs",
+                 "check_category_presence", "check_sender_signal")
+}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("name", sorted(CHECK_CASES))
+def test_check_matches_sql(spark, request, which, name):
+    tables_dir = request.getfixturevalue(which)
+    fn, sql = CHECK_CASES[name]
+    assert_same(fn(spark, tables_dir), tables_dir, sql)
