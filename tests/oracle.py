@@ -23,6 +23,12 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, places):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x, places)) for k, x in v.asDict().items()))
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
