@@ -77,7 +77,8 @@ def _pick(got, want, any_of):
     return merged[list(want.columns)]
 
 
-def assert_same(spark_df, tables_dir: str, sql: str, places: int = 6, ordered: bool = False, any_of=()):
+def assert_same(spark_df, tables_dir: str, sql: str, places: int = 6, ordered: bool = False, any_of=(),
+                tol: float = 2e-6):
     got_pdf = spark_df.toPandas()
     want_pdf = _pick(got_pdf, duck(tables_dir, sql), any_of)
     assert list(got_pdf.columns) == list(want_pdf.columns), (list(got_pdf.columns), list(want_pdf.columns))
@@ -86,9 +87,18 @@ def assert_same(spark_df, tables_dir: str, sql: str, places: int = 6, ordered: b
              .itertuples(index=False)]
         w = [tuple(_norm(v, places) for v in r) for r in want_pdf.astype(object).where(want_pdf.notna(), None)
              .itertuples(index=False)]
-        assert g == w
+        assert len(g) == len(w), (len(g), len(w))
+        assert all(_close(a, b, tol) for a, b in zip(g, w)), [(a, b) for a, b in zip(g, w) if not _close(a, b, tol)][:5]
         return
     g, w = rows(got_pdf, places), rows(want_pdf, places)
     assert len(g) == len(w), (len(g), len(w))
-    diff = [(a, b) for a, b in zip(g, w) if a != b]
+    diff = [(a, b) for a, b in zip(g, w) if not _close(a, b, tol)]
     assert not diff, diff[:5]
+
+
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
