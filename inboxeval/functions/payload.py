@@ -24,7 +24,7 @@ def strict_json(text) -> Column:
     displaces the sentinel.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(f',"{_SENTINEL}"]')))
-    ok = ((F.json_array_length(F.to_json(wrapped)) == 2)
+    ok = ((F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
           & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)))
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
