@@ -44,11 +44,11 @@ def streaks(env: DataFrame, rubric: Rubric = DEFAULT_RUBRIC, block_size: int = D
 
 
 def cluster_consistency(env: DataFrame, route: str = "predicted_route", rubric: Rubric = DEFAULT_RUBRIC,
-                        block_size: int = DEFAULT_BLOCK_SIZE, dedupe: bool = True) -> DataFrame:
+                        block_size: int = DEFAULT_BLOCK_SIZE, dedupe: bool = True, order=None) -> DataFrame:
     """Adds ``dependency_bonus``: paid from the second row of a cluster while every route so far is the same."""
     clustered = F.col("cluster_id").isNotNull() & (F.col("cluster_id") != "")
     d = _logged(env) if dedupe else env
-    d = ordered_scan(d, ["episode_id", "cluster_id"], ORDER + (route,),
+    d = ordered_scan(d, ["episode_id", "cluster_id"], tuple(order or ORDER) + (route,),
                      maxes={"_rmax": F.col(route)}, mins={"_rmin": F.col(route)},
                      sums={"_rnull": F.col(route).isNull().cast("long")}, dedupe=dedupe, block_size=block_size)
     same = (F.col("pos") >= 2) & (F.col("_rnull") == 0) & (F.col("_rmax") == F.col("_rmin"))

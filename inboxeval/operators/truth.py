@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import true_or_false
+from .checks import quality_flags
 
 TRUTH_COLUMNS = ("true_priority", "true_category", "true_route", "is_business_critical", "is_phishing",
                  "is_escalation", "cluster_id", "sender")
 
 
 def email_truth(corpus: DataFrame) -> DataFrame:
-    """The served emails' labels, renamed ``true_*``; absent flags read as false."""
-    return corpus.select(
+    """The served emails' labels, renamed ``true_*``; absent flags read as false.  Provenance and the email's
+    quality flags (as JSON text) come along for re-scoring."""
+    return quality_flags(corpus).select(
         "email_id",
         F.col("priority").alias("true_priority"),
         F.col("category").alias("true_category"),
@@ -24,6 +26,9 @@ def email_truth(corpus: DataFrame) -> DataFrame:
         "cluster_id",
         "sender",
         "escalation_multiplier",
+        "template_pool",
+        "template_idx",
+        F.to_json("flags").alias("email_quality_flags"),
     )
 
 

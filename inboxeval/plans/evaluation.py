@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.payload import is_object, recover_json as recover_json_value
-from ..operators import extract, grading, rubrics, truth
+from ..operators import extract, grading, rescoring, rubrics, truth
 from ..rubric import DEFAULT_RUBRIC, TASKS, Rubric
-from ..sources import tables
+from ..sources import lake, tables
 
 
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +126,28 @@ def completion_rewards(spark: SparkSession, tables_dir: str, rubric: Rubric = DE
     r = extract.extract_strict(tables.model_responses(spark, tables_dir), validate=False).drop("raw_text")
     d = truth.attach_truth(r, tables.mail_corpus(spark, tables_dir))
     return grading.completion_rewards(d, rubric).select("response_id", "reward")
+
+
+def rescore_episodes(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """Env-side rows (shaped reward and components) recomputed for every answer whose email is known."""
+    return rescoring.rescore_episodes(decisions(spark, tables_dir), rubric)
+
+
+def evaluate_responses(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """Both step-log rows of every answer as landing events: ``(response_id, stream, dt, line)``.
+
+    The env side is the re-scored row, the client side the extracted labels, diagnostics and clamped task reward;
+    both share the answer's extraction and truth join.  The lines can be compacted like any landing file.
+    """
+    d = decisions(spark, tables_dir)
+    env = rescoring.rescore_episodes(d, rubric)
+    client = rescoring.client_rows(task_scores(d, rubric))
+    return (to_lines(env, "env_steps").unionByName(to_lines(client, "client_steps")))
+
+
+def to_lines(rows: DataFrame, stream: str) -> DataFrame:
+    """Rows of one stream as landing lines (JSON objects with NULLs written as null), keeping ``response_id``."""
+    events = lake.to_landing_events(rows, stream, keep=("response_id",))
+    body = F.to_json(F.struct(*[F.col(n) for n, _ in schemas.STREAM_FIELDS[stream]]),
+                     {"ignoreNullFields": "false"})
+    return events.select("response_id", F.lit(stream).alias("stream"), "dt", body.alias("line"))
