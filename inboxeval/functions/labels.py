@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from .. import rubric as R
 
-# White space as Python's str.strip() sees it: Unicode spaces plus the four ASCII separators.
-PY_SPACE = r"[\s\x1c-\x1f]"
+# White space as Python's str.isspace() sees it, spelled out so no Unicode-class regex mode is needed.
+PY_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def col(c) -> Column:
@@ -19,7 +19,7 @@ def col(c) -> Column:
 
 def py_strip(c) -> Column:
     """Strip leading and trailing white space the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(col(c), rf"(?U)^{PY_SPACE}+|{PY_SPACE}+$", "")
+    return F.regexp_replace(col(c), rf"^{PY_SPACE}+|{PY_SPACE}+$", "")
 
 
 def norm_label(c) -> Column:
@@ -29,7 +29,7 @@ def norm_label(c) -> Column:
 
 def is_blank(c) -> Column:
     """True for NULL, empty or white-space-only text."""
-    return col(c).isNull() | col(c).rlike(rf"(?U)^{PY_SPACE}*$")
+    return col(c).isNull() | col(c).rlike(rf"^{PY_SPACE}*$")
 
 
 def in_domain(c, values: Sequence[str]) -> Column:

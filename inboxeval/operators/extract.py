@@ -11,76 +11,95 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rubric as R
-from ..functions.labels import PY_SPACE, col, in_domain, is_blank, norm_label, py_strip
+from ..functions.labels import PY_SPACE, col, is_blank, py_strip
 
 FIELDS = ("priority", "category", "route")
 DOMAINS = {"priority": R.PRIORITIES, "category": R.CATEGORIES, "route": R.ROUTES}
 DEFAULTS = {"priority": R.DEFAULT_PRIORITY, "category": R.DEFAULT_CATEGORY, "route": R.DEFAULT_ROUTE}
 
 WS = f"{PY_SPACE}*"
+# A word character as Python's Unicode-aware regexes see it.
+WORD = r"[\p{L}\p{N}_]"
 
 
 def tag_pattern(field: str) -> str:
-    """First ``<field> value </field>``; the value is a non-empty run without '<'."""
-    return rf"(?iU)<{field}>{WS}([^<]+?){WS}</{field}>"
+    """First ``<field> value </field>`` in lower-cased text; the value is a non-empty run without '<'."""
+    return rf"<{field}>{WS}([^<]+?){WS}</{field}>"
 
 
 def kv_pattern(field: str) -> str:
-    """``**Field:** value`` style line; the value is a run of ASCII letters, '_' and spaces."""
-    return rf"(?iU)(?:\*\*)?{WS}{field}{WS}(?:\*\*)?{WS}[:\-]{WS}(?:\*\*)?{WS}([A-Za-z_ ]+)"
+    """``**Field:** value`` in lower-cased text; the value is a run of ASCII letters, '_' and spaces.
+
+    Optional ``**`` and spaces before the field name cannot change which occurrence matches first, so the pattern
+    starts at the name itself.
+    """
+    return rf"{field}{WS}(?:\*\*)?{WS}[:\-]{WS}(?:\*\*)?{WS}([A-Za-z_ ]+)"
 
 
 def loose_pattern(field: str) -> str:
-    """Earliest domain value standing as a whole word ('_' is a word character)."""
-    return r"(?U)\b(" + "|".join(DOMAINS[field]) + r")\b"
+    """Earliest domain value standing as a whole word ('_', letters and digits of any script are word
+    characters, so security_team never yields security)."""
+    return rf"(?<!{WORD})(" + "|".join(DOMAINS[field]) + rf")(?!{WORD})"
 
 
 def payload_pattern(tag: str) -> str:
-    return rf"(?isU)<{tag}>(.*?)</{tag}>"
+    return rf"(?is)<{tag}>(.*?)</{tag}>"
 
 
-def tag_value(text, field: str) -> Column:
-    """Stripped, lower-cased tag value; NULL when the tag is absent ('' when present but blank)."""
-    raw = F.regexp_extract(col(text), tag_pattern(field), 1)
-    return F.when(raw != "", norm_label(raw))
+def tag_value(lowered, field: str) -> Column:
+    """Stripped tag value of lower-cased text; NULL when the tag is absent ('' when present but blank)."""
+    raw = F.regexp_extract(col(lowered), tag_pattern(field), 1)
+    return F.when(raw != "", py_strip(raw))
 
 
 def payload(text, tag: str) -> Column:
-    """Text between the first ``<tag>`` and the next ``</tag>``, stripped; NULL when the pair is absent."""
+    """Text between the first ``<tag>`` and the next ``</tag>`` (any case), stripped; NULL when the pair is absent."""
     t = col(text)
-    return F.when(t.rlike(rf"(?isU)<{tag}>.*?</{tag}>"), py_strip(F.regexp_extract(t, payload_pattern(tag), 1)))
+    return F.when(t.rlike(rf"(?is)<{tag}>.*?</{tag}>"), py_strip(F.regexp_extract(t, payload_pattern(tag), 1)))
+
+
+def _layer_map(field: str, layer: str) -> Column:
+    """Literal map: domain value -> (value, layer).  A lookup both checks the domain and tags the layer."""
+    items = []
+    for v in DOMAINS[field]:
+        items += [F.lit(v), F.struct(F.lit(v).alias("value"), F.lit(layer).alias("layer"))]
+    return F.create_map(*items)
 
 
 def extract_strict(responses: DataFrame, text: str = "raw_text", validate: bool = True,
                    prefix: str = "") -> DataFrame:
     """Tag-only extraction.  With ``validate`` an out-of-domain value becomes the default; without it, only a
     missing tag does (the training-time variant)."""
+    low = F.lower(col(text))
     cols = {}
     for f in FIELDS:
-        v = tag_value(text, f)
+        v = tag_value(low, f)
         if validate:
-            v = F.when(in_domain(v, DOMAINS[f]), v)
+            v = F.try_element_at(_layer_map(f, "xml"), v)["value"]
         cols[prefix + f] = F.coalesce(v, F.lit(DEFAULTS[f]))
     return responses.withColumns(cols)
 
 
 def extract_lenient(responses: DataFrame, text: str = "raw_text", prefix: str = "") -> DataFrame:
-    """Tag, then key-value, then loose word, then default, per field; records the layer that answered."""
-    tmp = {}
-    t = col(text)
-    low = F.lower(t)
+    """Tag, then key-value, then loose word, then default, per field; records the layer that answered.
+
+    The layers are chained with ``coalesce`` over domain lookups, so a later layer's regular expression runs only
+    when the earlier ones gave nothing usable, and each runs at most once per row.
+    """
+    low = F.lower(col(text))
+    res = {}
     for f in FIELDS:
-        tmp[f"_x_{f}"] = tag_value(t, f)
-        tmp[f"_k_{f}"] = norm_label(F.regexp_extract(t, kv_pattern(f), 1))
-        tmp[f"_l_{f}"] = F.regexp_extract(low, loose_pattern(f), 1)
-    df = responses.withColumns(tmp)
+        res[f"_res_{f}"] = F.coalesce(
+            F.try_element_at(_layer_map(f, "xml"), tag_value(low, f)),
+            F.try_element_at(_layer_map(f, "kv"), py_strip(F.regexp_extract(low, kv_pattern(f), 1))),
+            F.try_element_at(_layer_map(f, "loose"), F.regexp_extract(low, loose_pattern(f), 1)),
+            F.struct(F.lit(DEFAULTS[f]).alias("value"), F.lit("default").alias("layer")))
+    df = responses.withColumns(res)
     out = {}
     for f in FIELDS:
-        x, k, lo = F.col(f"_x_{f}"), F.col(f"_k_{f}"), F.col(f"_l_{f}")
-        xo, ko, loo = in_domain(x, DOMAINS[f]), in_domain(k, DOMAINS[f]), F.coalesce(lo != "", F.lit(False))
-        out[prefix + f] = (F.when(xo, x).when(ko, k).when(loo, lo).otherwise(F.lit(DEFAULTS[f])))
-        out[f"{prefix}{f}_layer"] = (F.when(xo, "xml").when(ko, "kv").when(loo, "loose").otherwise("default"))
-    return df.withColumns(out).drop(*tmp)
+        out[prefix + f] = F.col(f"_res_{f}.value")
+        out[f"{prefix}{f}_layer"] = F.col(f"_res_{f}.layer")
+    return df.withColumns(out).drop(*res)
 
 
 def parse_diagnostics(extracted: DataFrame, text: str = "raw_text", prefix: str = "") -> DataFrame:
