@@ -100,3 +100,11 @@ SELECT s.status, CAST(count(j.status) AS BIGINT) n_ids, CAST(coalesce(sum(j.en),
        CAST(coalesce(sum(j.cn), 0) AS BIGINT) client_rows
 FROM s LEFT JOIN j USING (status) GROUP BY s.status
 """
+
+# The staged client log: the 18 logged fields and the day, as stored.
+STG_CLIENT_STEPS_SQL = """
+SELECT event_type, logged_at, model_name, task, step, email_id, predicted_priority, predicted_category,
+       predicted_route, action_plan, threat_report, task_reward, done, llm_latency_ms, session_id, error, parse_ok,
+       raw_response_snippet, CAST(dt AS DATE) AS dt
+FROM client_log
+"""

@@ -61,3 +61,8 @@ def stg_env_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged env view: every row, typed by the pinned schema; seven columns shown."""
     return tables.env_log(spark, tables_dir).select(
         "episode_id", "step", "email_id", "true_category", "shaped_reward", "email_quality_flags", "dt")
+
+
+def stg_client_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged client view: every row, typed by the pinned schema, all 19 columns."""
+    return tables.client_log(spark, tables_dir)

@@ -23,6 +23,7 @@ CASES = {
     "flag_counts": (warehouse.flag_counts, marts.FLAG_COUNTS_SQL),
     "template_reuse": (warehouse.template_reuse, marts.TEMPLATE_REUSE_SQL),
     "data_quality": (warehouse.data_quality, marts.DATA_QUALITY_SQL),
+    "stg_client_steps": (warehouse.stg_client_steps, joins.STG_CLIENT_STEPS_SQL),
 }
 
 
