@@ -27,6 +27,6 @@ def build_training_set(spark: SparkSession, tables_dir: str,
 
 
 def eval_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decided = extract.extract_lenient(tables.model_responses(spark, tables_dir)).select(
+    decided = extract.extract_lenient(tables.answers(spark, tables_dir)).select(
         "response_id", "episode_id", "step", "email_id", "task", "priority", "category", "route")
     return datasets.eval_prompts(decided, tables.mail_corpus(spark, tables_dir))

@@ -14,7 +14,7 @@ from ..sources import lake, tables
 
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient decisions and parse diagnostics for every answer; the long answer text is dropped here."""
-    r = tables.model_responses(spark, tables_dir)
+    r = tables.answers(spark, tables_dir)
     r = extract.parse_diagnostics(extract.extract_lenient(r))
     return r.drop("raw_text")
 
@@ -25,12 +25,12 @@ def decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_strict(spark: SparkSession, tables_dir: str, validate: bool = True) -> DataFrame:
-    r = tables.model_responses(spark, tables_dir)
+    r = tables.answers(spark, tables_dir)
     return extract.extract_strict(r, validate=validate).select("response_id", "priority", "category", "route")
 
 
 def extract_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = extract.extract_lenient(tables.model_responses(spark, tables_dir))
+    r = extract.extract_lenient(tables.answers(spark, tables_dir))
     return r.select("response_id", "priority", "category", "route", "priority_layer", "category_layer",
                     "route_layer")
 
@@ -123,7 +123,7 @@ def phishing_terms(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAUL
 
 def completion_rewards(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Offline training reward of each answer, scored from its tags without validation."""
-    r = extract.extract_strict(tables.model_responses(spark, tables_dir), validate=False).drop("raw_text")
+    r = extract.extract_strict(tables.answers(spark, tables_dir), validate=False).drop("raw_text")
     d = truth.attach_truth(r, tables.mail_corpus(spark, tables_dir))
     return grading.completion_rewards(d, rubric).select("response_id", "reward")
 

@@ -74,12 +74,12 @@ def compact(lines: DataFrame, lake_root: str, quarantine: str, drift: str) -> Co
 def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the landing lines table into a fresh lake; rows written and rejected per stream and day."""
     root = run_dir(spark, "compact_landing")
-    res = compact(tables.landing_lines(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
+    res = compact(tables.landing_text(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
     return res.counts
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.schema_drift(tables.landing_lines(spark, tables_dir))
+    return landing.schema_drift(tables.landing_text(spark, tables_dir))
 
 
 def land_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly refresh: compact new landing lines into the lake, rebuild the marts over the whole lake, run the
     warehouse tests, and write the ranked leaderboard as published only when every test passes."""
     root = run_dir(spark, "refresh")
-    res = compact(tables.landing_lines(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
+    res = compact(tables.landing_text(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
     env, client = tables.env_log(spark, tables_dir), tables.client_log(spark, tables_dir)
     if "env_steps" in res.streams:
         env = env.unionByName(lake.read_lake(spark, res.lake_root, "env_steps"))
