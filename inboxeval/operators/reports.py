@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rubric as R
-from ..functions.labels import lookup, share
+from ..functions.labels import lookup, sender_is_suspicious, share
 from ..schemas import REWARD_COMPONENTS
-from .marts import (CONFUSION_MATRIX_SQL, EPISODE_SUMMARY_SQL, MODEL_LEADERBOARD_SQL, REWARD_COMPONENTS_SQL,
-                    TEMPLATE_REUSE_SQL)
+from .marts import (_JOINED_SQL, CONFUSION_MATRIX_SQL, EPISODE_SUMMARY_SQL, MODEL_LEADERBOARD_SQL,
+                    REWARD_COMPONENTS_SQL, TEMPLATE_REUSE_SQL)
 
 FIELD_DOMAINS = {"priority": R.PRIORITIES, "category": R.CATEGORIES, "route": R.ROUTES}
 FLAGGED_COMPONENTS = ("streak_bonus", "dependency_bonus", "coherence_bonus")
@@ -200,6 +200,40 @@ def template_reuse_range(corpus: DataFrame) -> DataFrame:
                                             F.min("uses").alias("min_uses"), F.max("uses").alias("max_uses"))
 
 
+def episode_reward_curve(joined: DataFrame) -> DataFrame:
+    """Per model, task and step index: episodes and rows seen there, mean shaped reward and perfect-match rate.
+
+    Read along ``step`` it shows where in an episode a model starts to fail.  Rows without a model are dropped, as
+    in the leaderboard.  The distinct-episode count aggregates partially on (group, episode) first, so the one very
+    long episode adds one row per step and map task, never a whole group in one task.
+    """
+    return (joined.where(F.col("model_name").isNotNull())
+            .groupBy("model_name", "task", F.col("env_step").alias("step"))
+            .agg(F.count_distinct("episode_id").alias("n_episodes"), F.count(F.lit(1)).alias("n_rows"),
+                 F.avg("shaped_reward").alias("avg_shaped_reward"), share(F.col("is_perfect")).alias("perfect_rate")))
+
+
+def sender_risk_by_model(joined: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Per model, phishing rows split by whether the email's sender carries a suspicious suffix: rows, catches,
+    misses and their rates.
+
+    Phishing truth and the catch verdict (category and route right) come from the env side, as in the
+    leaderboard's catch rate; the sender comes from the corpus.  Only phishing rows are shuffled into the join,
+    and the corpus side is cut to ``(email_id, suspicious_sender)``.  A sender the corpus lacks counts as not
+    suspicious.
+    """
+    phish = joined.where(F.col("model_name").isNotNull() & F.coalesce(F.col("is_phishing"), F.lit(False)))
+    phish = phish.select("model_name", "email_id",
+                         F.coalesce(F.col("category_ok") & F.col("route_ok"), F.lit(False)).alias("_caught"))
+    senders = corpus.select("email_id", sender_is_suspicious("sender").alias("_suspicious"))
+    j = phish.join(senders, "email_id", "left")
+    caught = F.col("_caught")
+    return (j.groupBy("model_name", F.coalesce(F.col("_suspicious"), F.lit(False)).alias("suspicious_sender"))
+            .agg(F.count(F.lit(1)).alias("n_phishing"), F.count_if(caught).alias("n_caught"),
+                 F.count_if(~caught).alias("n_missed"), share(caught).alias("catch_rate"),
+                 share(~caught).alias("miss_rate")))
+
+
 # --- Independent SQL statements, over tables registered under their names. --------------------------------------
 
 _SUMMARY = f"""(SELECT episode_id, episode_dt, n_steps, avg_shaped_reward,
@@ -327,3 +361,23 @@ SELECT template_pool, CAST(count(*) AS BIGINT) n_templates, CAST(min(uses) AS BI
        CAST(max(uses) AS BIGINT) max_uses
 FROM per GROUP BY template_pool
 """
+
+EPISODE_REWARD_CURVE_SQL = f"""
+SELECT model_name, task, step, CAST(count(DISTINCT episode_id) AS BIGINT) n_episodes, CAST(count(*) AS BIGINT) n_rows,
+       avg(shaped_reward) avg_shaped_reward, avg(CASE WHEN is_perfect THEN 1.0 ELSE 0.0 END)::DOUBLE perfect_rate
+FROM {_JOINED_SQL} j WHERE model_name IS NOT NULL GROUP BY model_name, task, step
+"""
+
+SENDER_RISK_BY_MODEL_SQL = f"""
+WITH p AS (SELECT j.model_name, coalesce(j.category_ok AND j.route_ok, false) caught,
+                  coalesce(contains(m.sender, '@') AND (suffix(string_split(m.sender, '@')[-1], '.xyz')
+                           OR suffix(string_split(m.sender, '@')[-1], '.co')
+                           OR suffix(string_split(m.sender, '@')[-1], '.net')), false) suspicious_sender
+           FROM {_JOINED_SQL} j LEFT JOIN mail_corpus m ON j.email_id = m.email_id
+           WHERE j.model_name IS NOT NULL AND j.is_phishing)
+SELECT model_name, suspicious_sender, CAST(count(*) AS BIGINT) n_phishing,
+       CAST(count(*) FILTER (WHERE caught) AS BIGINT) n_caught, CAST(count(*) FILTER (WHERE NOT caught) AS BIGINT) n_missed,
+       avg(CASE WHEN caught THEN 1.0 ELSE 0.0 END)::DOUBLE catch_rate,
+       avg(CASE WHEN caught THEN 0.0 ELSE 1.0 END)::DOUBLE miss_rate
+FROM p GROUP BY model_name, suspicious_sender
+"""

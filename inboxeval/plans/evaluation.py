@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -111,6 +113,36 @@ def task_rewards(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_
     return task_scores(decisions(spark, tables_dir), rubric).select("response_id", "task", "task_reward")
 
 
+# The comparison rubric of ``score_tasks_under_rubric``: category and route weigh as much as priority.
+EQUAL_FIELD_WEIGHTS = replace(DEFAULT_RUBRIC, category_weight=1.0, route_weight=1.0)
+
+
+def compare_rubrics(d: DataFrame, base: Rubric = DEFAULT_RUBRIC, alt: Rubric = EQUAL_FIELD_WEIGHTS) -> DataFrame:
+    """Per model and task: answers, mean clamped task reward under ``base`` and under ``alt``, their difference,
+    the share of answers whose reward changed, and the model's rank within the task under each.
+
+    Both scorings are column arithmetic over the same extracted decisions, so the answers are parsed and joined to
+    their truth once; only the per-(model, task) aggregate is ranked, in a window over that small table.
+    """
+    a = task_scores(d, base).withColumnRenamed("task_reward", "_r_base").drop("raw_reward")
+    b = task_scores(a, alt).withColumnRenamed("task_reward", "_r_alt")
+    agg = b.groupBy("model_name", "task").agg(
+        F.count(F.lit(1)).alias("n_answers"), F.avg("_r_base").alias("avg_reward"),
+        F.avg("_r_alt").alias("avg_reward_alt"), F.avg(F.col("_r_alt") - F.col("_r_base")).alias("reward_delta"),
+        F.avg(F.when(F.col("_r_alt") != F.col("_r_base"), 1.0).otherwise(0.0)).alias("changed_share"))
+
+    def rank(c):
+        return F.row_number().over(Window.partitionBy("task").orderBy(F.desc_nulls_last(c), F.asc("model_name")))
+
+    return agg.withColumns({"rank": rank("avg_reward"), "rank_alt": rank("avg_reward_alt")})
+
+
+def score_tasks_under_rubric(spark: SparkSession, tables_dir: str, base: Rubric = DEFAULT_RUBRIC,
+                             alt: Rubric = EQUAL_FIELD_WEIGHTS) -> DataFrame:
+    """How re-scoring every logged answer under ``alt`` instead of ``base`` moves each model's task reward."""
+    return compare_rubrics(decisions(spark, tables_dir), base, alt)
+
+
 def severity_terms(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     return grading.severity_terms(decisions(spark, tables_dir), rubric).select(
         "response_id", "urgency_multiplier", "overload_penalty", "response_time_penalty")

@@ -106,3 +106,11 @@ def approx_distinct_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def template_reuse_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.template_reuse_range(tables.mail_corpus(spark, tables_dir))
+
+
+def episode_reward_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.episode_reward_curve(joined(spark, tables_dir))
+
+
+def sender_risk_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sender_risk_by_model(joined(spark, tables_dir), tables.mail_corpus(spark, tables_dir))
