@@ -6,7 +6,7 @@ Payloads are parsed once to VARIANT and scored with SQL higher-order functions,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rubric as R
@@ -28,12 +28,20 @@ def _contains_any(text: str, words) -> str:
     return "(" + " OR ".join(f"contains({text}, '{w}')" for w in words) + ")"
 
 
-def score_action_plan(decisions: DataFrame, plan_text: str = "action_plan", score: str = "score") -> DataFrame:
+def _payload(text: str, only: Column | None) -> Column:
+    """The salvaged JSON object of ``text``; rows where ``only`` is not true skip the parse and read as having none."""
+    v = recover_json(text)
+    return v if only is None else F.when(F.coalesce(only, F.lit(False)), v)
+
+
+def score_action_plan(decisions: DataFrame, plan_text: str = "action_plan", score: str = "score",
+                      only: Column | None = None) -> DataFrame:
     """Score the action-plan payload against the email's truth: structure, systems, deadline, people, reply.
 
-    No plan, or a payload that is not a JSON object, scores 0.  Capped at 1 and rounded to 4 places.
+    No plan, or a payload that is not a JSON object, scores 0.  Capped at 1 and rounded to 4 places.  A caller
+    that reads the score on some rows only passes ``only``; the other rows score as if they had no plan.
     """
-    df = decisions.withColumn("_plan", recover_json(plan_text))
+    df = decisions.withColumn("_plan", _payload(plan_text, only))
     df = df.withColumn("_plan", F.when(is_object("_plan"), F.col("_plan")))
     objs = ("filter(coalesce(try_variant_get(_plan, '$.actions', 'array<variant>'), array()), "
             "a -> schema_of_variant(a) LIKE 'OBJECT%')")
@@ -79,13 +87,14 @@ def score_action_plan(decisions: DataFrame, plan_text: str = "action_plan", scor
 
 
 def score_threat_report(decisions: DataFrame, report_text: str = "threat_report", score: str = "score",
-                        pred_category: str = "category") -> DataFrame:
+                        pred_category: str = "category", only: Column | None = None) -> DataFrame:
     """Score the threat-report payload: verdict, attack vector, indicators, recommended actions and risk.
 
     With no usable report, 0.15 when 'is phishing' agrees with 'predicted security'.  Non-phishing emails can
-    earn only the verdict and a point for a structured report.  Capped at 1 and rounded to 4 places.
+    earn only the verdict and a point for a structured report.  Capped at 1 and rounded to 4 places.  As with
+    :func:`score_action_plan`, rows where ``only`` is not true score as if they had no report.
     """
-    df = decisions.withColumn("_rep", recover_json(report_text))
+    df = decisions.withColumn("_rep", _payload(report_text, only))
     df = df.withColumn("_rep", F.when(is_object("_rep"), F.col("_rep")))
     df = df.withColumns({
         "_phish": true_or_false("is_phishing"),

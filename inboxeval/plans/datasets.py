@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import datasets, extract
+from ..session import stage
 from ..sources import tables
 
 DEFAULT_SYSTEM_PROMPT = ("You triage a shared support inbox. For each email give its priority (low, medium, high, "
@@ -27,6 +28,8 @@ def build_training_set(spark: SparkSession, tables_dir: str,
 
 
 def eval_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay prompts of every answer.  The episode context reads the extracted decisions twice more (rows and block
+    totals of the blocked scan), so the extraction runs once and its eight columns are staged in the shared folder."""
     decided = extract.extract_lenient(tables.answers(spark, tables_dir)).select(
         "response_id", "episode_id", "step", "email_id", "task", "priority", "category", "route")
-    return datasets.eval_prompts(decided, tables.mail_corpus(spark, tables_dir))
+    return datasets.eval_prompts(stage(decided, "eval-prompts-decisions"), tables.mail_corpus(spark, tables_dir))

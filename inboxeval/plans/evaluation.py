@@ -11,6 +11,7 @@ from .. import schemas
 from ..functions.payload import is_object, recover_json as recover_json_value
 from ..operators import extract, grading, rescoring, rubrics, truth
 from ..rubric import DEFAULT_RUBRIC, TASKS, Rubric
+from ..session import stage
 from ..sources import lake, tables
 
 
@@ -98,9 +99,9 @@ def task_scores(d: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     d = grading.score_full_triage(d, rubric).withColumnRenamed("score", "_s_full")
     d = d.drop("priority_ok", "category_ok", "route_ok")
     d = grading.score_escalation(d).withColumnRenamed("score", "_s_escalation")
-    d = rubrics.score_action_plan(d, score="_s_plan")
-    d = rubrics.score_threat_report(d, score="_s_threat")
     t = F.col("task")
+    d = rubrics.score_action_plan(d, score="_s_plan", only=t == TASKS[4])
+    d = rubrics.score_threat_report(d, score="_s_threat", only=t == TASKS[5])
     raw = (F.when(t == TASKS[0], F.col("_s_spam")).when(t == TASKS[1], F.col("_s_priority"))
            .when(t == TASKS[2], F.col("_s_full")).when(t == TASKS[3], F.col("_s_escalation"))
            .when(t == TASKS[4], F.col("_s_plan")).when(t == TASKS[5], F.col("_s_threat")))
@@ -160,18 +161,30 @@ def completion_rewards(spark: SparkSession, tables_dir: str, rubric: Rubric = DE
     return grading.completion_rewards(d, rubric).select("response_id", "reward")
 
 
+# Decision columns the re-scoring reads.
+RESCORE_INPUT = ("response_id", "episode_id", "step", "email_id", "priority", "category", "route", "done",
+                 "stateless_http_mode", "emails_remaining", "logged_at", *truth.TRUTH_COLUMNS, "escalation_multiplier",
+                 "template_pool", "template_idx", "email_quality_flags")
+
+
 def rescore_episodes(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
-    """Env-side rows (shaped reward and components) recomputed for every answer whose email is known."""
-    return rescoring.rescore_episodes(decisions(spark, tables_dir), rubric)
+    """Env-side rows (shaped reward and components) recomputed for every answer whose email is known.
+
+    The episode terms read the decisions several times, so the decisions are extracted once and staged in the
+    shared folder (only the columns the re-scoring needs) rather than parsed from the answer text on every read.
+    """
+    d = stage(decisions(spark, tables_dir).select(*RESCORE_INPUT), "rescore-decisions")
+    return rescoring.rescore_episodes(d, rubric)
 
 
 def evaluate_responses(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Both step-log rows of every answer as landing events: ``(response_id, stream, dt, line)``.
 
     The env side is the re-scored row, the client side the extracted labels, diagnostics and clamped task reward;
-    both share the answer's extraction and truth join.  The lines can be compacted like any landing file.
+    both read the answers' extraction and truth join, staged once in the shared folder.  The lines can be
+    compacted like any landing file.
     """
-    d = decisions(spark, tables_dir)
+    d = stage(decisions(spark, tables_dir), "evaluate-decisions")
     env = rescoring.rescore_episodes(d, rubric)
     client = rescoring.client_rows(task_scores(d, rubric))
     return (to_lines(env, "env_steps").unionByName(to_lines(client, "client_steps")))

@@ -59,3 +59,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if splits >= cores:
         return df
     return df.repartition(cores, *keys)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh folder of the shared folder and return it read back.
+
+    For plans that read one expensive input more than once (a blocked scan reads its input for the rows and again
+    for the block totals): Spark cannot share the two reads when they need different columns, so without staging
+    the input would be computed once per read.  The written files also cut the lineage, so a lost executor costs
+    a re-read, not a recomputation.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
