@@ -37,13 +37,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     sums, maxes, mins, last_pos = dict(sums or {}), dict(maxes or {}), dict(mins or {}), dict(last_pos or {})
     keys, order = list(keys), list(order)
     blk = F.floor(F.col(order[0]) / F.lit(block_size))
-    d = df.withColumn("_blk", blk).repartition(*keys, "_blk")
+    # Group and block as struct keys: struct equality is null-safe, so the carry join below is a plain equi-join on
+    # ``_g`` and reuses this partitioning; only the one-row-per-block carries are shuffled to meet it.
+    d = df.withColumn("_blk", blk).withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
+    d = d.withColumn("_g", F.struct("_gk", "_blk")).repartition("_g")
     if dedupe:
         d = d.dropDuplicates()
-    gk = keys + ["_blk"]
-    wl = Window.partitionBy(*gk).orderBy(*order)
+    wl = Window.partitionBy("_g").orderBy(*order)
     run = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*gk)
+    whole = Window.partitionBy("_g")
     local = {"_lrn": F.row_number().over(wl), "_bn": F.count(F.lit(1)).over(whole)}
     for n, c in sums.items():
         local[f"_ls_{n}"] = F.coalesce(F.sum(c).over(run), F.lit(0))
@@ -61,8 +63,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     # One row per block: its running values at its last row are the block totals.
     carry_cols = (["_bn"] + [f"_ls_{n}" for n in sums] + [f"_lx_{n}" for n in maxes] + [f"_lm_{n}" for n in mins]
                   + [f"_lp_{n}" for n in last_pos] + (["_lt"] if "_lt" in d.columns else []))
-    blocks = d.where(F.col("_lrn") == F.col("_bn")).select(*gk, *carry_cols)
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = d.where(F.col("_lrn") == F.col("_bn")).select("_g", "_gk", "_blk", *carry_cols)
+    before = Window.partitionBy("_gk").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     c = {"_c_n": F.coalesce(F.sum("_bn").over(before), F.lit(0))}
     for n in sums:
         c[f"_c_s_{n}"] = F.coalesce(F.sum(f"_ls_{n}").over(before), F.lit(0))
@@ -71,19 +73,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     for n in mins:
         c[f"_c_m_{n}"] = F.min(f"_lm_{n}").over(before)
     if "_lt" in carry_cols:
-        prev_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(-history_len, -1)
+        prev_blocks = Window.partitionBy("_gk").orderBy("_blk").rowsBetween(-history_len, -1)
         c["_c_h"] = F.flatten(F.collect_list("_lt").over(prev_blocks))
     blocks = blocks.withColumns(c)
     if last_pos:
         blocks = blocks.withColumns({f"_g_lp_{n}": F.col("_c_n") + F.col(f"_lp_{n}") for n in last_pos})
         blocks = blocks.withColumns({f"_c_p_{n}": F.max(f"_g_lp_{n}").over(before) for n in last_pos})
-    carries = blocks.select(*[F.col(k).alias(f"_k_{k}") for k in gk], *[x for x in blocks.columns if x.startswith("_c_")])
-
-    cond = None
-    for k in gk:
-        e = d[k].eqNullSafe(carries[f"_k_{k}"])
-        cond = e if cond is None else (cond & e)
-    out = d.join(carries, cond, "inner")
+    carries = blocks.select("_g", *[x for x in blocks.columns if x.startswith("_c_")])
+    out = d.join(carries, "_g", "inner")
     res = {"pos": F.col("_c_n") + F.col("_lrn")}
     for n in sums:
         res[n] = F.col(f"_c_s_{n}") + F.col(f"_ls_{n}")
