@@ -67,8 +67,12 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     For plans that read one expensive input more than once (a blocked scan reads its input for the rows and again
     for the block totals): Spark cannot share the two reads when they need different columns, so without staging
     the input would be computed once per read.  The written files also cut the lineage, so a lost executor costs
-    a re-read, not a recomputation.
+    a re-read, not a recomputation.  Staging only saves work: in a session with no shared folder ``df`` is
+    returned as it is, with the same result.
     """
-    path = run_dir(df.sparkSession, job)
+    try:
+        path = run_dir(df.sparkSession, job)
+    except RuntimeError:
+        return df
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -9,7 +9,7 @@ import re
 import duckdb
 import pytest
 
-from inboxeval import schemas
+from inboxeval import schemas, session
 from inboxeval.plans import lakehouse
 from inboxeval.sources import lake, landing, tables
 
@@ -146,3 +146,20 @@ def test_refresh_publishes_only_when_clean(spark, sf_small):
     rows = lakehouse.refresh_and_publish(spark, sf_small).collect()
     assert rows and len({r.published for r in rows}) == 1
     assert all(not math.isnan(r.avg_task_reward or 0.0) for r in rows)
+
+
+def test_stage_writes_once_and_reads_back(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k long, v string")
+    staged = session.stage(df, "stage-test")
+    assert sorted(staged.collect(), key=str) == sorted(df.collect(), key=str)
+    files = staged.inputFiles()
+    assert files and all("/stage-test-" in f and f.endswith(".parquet") for f in files)
+
+
+def test_stage_without_shared_folder_returns_plan(spark, monkeypatch):
+    def no_folder(*_):
+        raise RuntimeError("no shared folder")
+
+    monkeypatch.setattr(session, "run_dir", no_folder)
+    df = spark.range(3)
+    assert session.stage(df, "stage-test") is df
