@@ -37,13 +37,26 @@ def in_domain(c, values: Sequence[str]) -> Column:
     return F.coalesce(col(c).isin(list(values)), F.lit(False))
 
 
+def sql_literal(v) -> str:
+    """A string, float or integer as a SQL literal of the type ``F.lit`` would give it (double, bigint, string)."""
+    if isinstance(v, bool) or v is None:
+        raise TypeError(f"no literal for {v!r}")
+    if isinstance(v, float):
+        return f"CAST('{v!r}' AS DOUBLE)"
+    if isinstance(v, int):
+        return f"{v}L" if not -2**31 <= v < 2**31 else str(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_map(mapping: Mapping) -> Column:
-    """A literal MAP column.  Tuple keys become 'a>b' strings (see ``pair_key``)."""
-    items = []
+    """A literal MAP column.  Tuple keys become 'a>b' strings (see ``pair_key``).
+
+    Written as one SQL literal, so building it is one call into the JVM rather than one per entry."""
+    pairs = []
     for k, v in mapping.items():
         key = ">".join(k) if isinstance(k, tuple) else k
-        items += [F.lit(key), F.lit(v)]
-    return F.create_map(*items)
+        pairs.append(f"{sql_literal(key)}, {sql_literal(v)}")
+    return F.expr(f"map({', '.join(pairs)})")
 
 
 def pair_key(a, b) -> Column:

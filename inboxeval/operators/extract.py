@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rubric as R
-from ..functions.labels import PY_SPACE, col, is_blank, py_strip
+from ..functions.labels import PY_SPACE, col, is_blank, py_strip, sql_literal
 
 FIELDS = ("priority", "category", "route")
 DOMAINS = {"priority": R.PRIORITIES, "category": R.CATEGORIES, "route": R.ROUTES}
@@ -59,11 +59,12 @@ def payload(text, tag: str) -> Column:
 
 
 def _layer_map(field: str, layer: str) -> Column:
-    """Literal map: domain value -> (value, layer).  A lookup both checks the domain and tags the layer."""
-    items = []
-    for v in DOMAINS[field]:
-        items += [F.lit(v), F.struct(F.lit(v).alias("value"), F.lit(layer).alias("layer"))]
-    return F.create_map(*items)
+    """Literal map: domain value -> (value, layer).  A lookup both checks the domain and tags the layer.
+
+    Written as one SQL literal, so building it is one call into the JVM rather than one per entry."""
+    pairs = ", ".join(f"{sql_literal(v)}, named_struct('value', {sql_literal(v)}, 'layer', {sql_literal(layer)})"
+                      for v in DOMAINS[field])
+    return F.expr(f"map({pairs})")
 
 
 def extract_strict(responses: DataFrame, text: str = "raw_text", validate: bool = True,
