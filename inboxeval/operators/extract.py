@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rubric as R
-from ..functions.labels import PY_SPACE, col, is_blank, py_strip, sql_literal
+from ..functions.labels import PY_SPACE, col, is_blank, py_strip, share, sql_literal
 
 FIELDS = ("priority", "category", "route")
 DOMAINS = {"priority": R.PRIORITIES, "category": R.CATEGORIES, "route": R.ROUTES}
 DEFAULTS = {"priority": R.DEFAULT_PRIORITY, "category": R.DEFAULT_CATEGORY, "route": R.DEFAULT_ROUTE}
+# Extraction layers in the order they are tried.
+LAYERS = ("xml", "kv", "loose", "default")
 
 WS = f"{PY_SPACE}*"
 # A word character as Python's Unicode-aware regexes see it.
@@ -139,3 +141,18 @@ SELECT response_id,
        THEN r ELSE 'trash' END AS route
 FROM t
 """
+
+
+def layer_mix(extracted: DataFrame) -> DataFrame:
+    """Per model, task and field: answers, and the share of them each extraction layer answered (tag, key-value
+    line, loose word, default), to see a model's answer format drift away from the tags.
+
+    One grouped pass per (model, task), combined map-side before the shuffle, then melted to one row per field.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_answers")]
+    for f in FIELDS:
+        aggs += [share(F.col(f"{f}_layer") == layer).alias(f"_{f}_{layer}") for layer in LAYERS]
+    wide = extracted.groupBy("model_name", "task").agg(*aggs)
+    return wide.select("model_name", "task", "n_answers", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), *[F.col(f"_{f}_{layer}").alias(f"{layer}_share") for layer in LAYERS])
+        for f in FIELDS])))

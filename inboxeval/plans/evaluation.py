@@ -38,6 +38,11 @@ def extract_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "route_layer")
 
 
+def parse_layer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which extraction layer answered each field, as shares per model and task."""
+    return extract.layer_mix(extract.extract_lenient(tables.answers(spark, tables_dir)))
+
+
 def parse_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _extracted(spark, tables_dir).select("response_id", "parse_ok", "empty_response", "snippet", "error",
                                                 "action_plan", "threat_report")
