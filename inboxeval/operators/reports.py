@@ -234,6 +234,17 @@ def sender_risk_by_model(joined: DataFrame, corpus: DataFrame) -> DataFrame:
                  share(~caught).alias("miss_rate")))
 
 
+
+def flush_lag(joined: DataFrame) -> DataFrame:
+    """Per env day and lag: joined rows whose client row was filed ``lag_days`` days after the env row's day.
+
+    A client row flushed late lands in a later day partition than its env row, so the largest lag is how many past
+    day partitions an incremental compaction or mart refresh must reopen.  Rows without a client match are left out.
+    """
+    matched = joined.where(F.col("client_dt").isNotNull())
+    return (matched.groupBy("env_dt", F.datediff("client_dt", "env_dt").alias("lag_days"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+
 # --- Independent SQL statements, over tables registered under their names. --------------------------------------
 
 _SUMMARY = f"""(SELECT episode_id, episode_dt, n_steps, avg_shaped_reward,
@@ -381,3 +392,8 @@ SELECT model_name, suspicious_sender, CAST(count(*) AS BIGINT) n_phishing,
        avg(CASE WHEN caught THEN 0.0 ELSE 1.0 END)::DOUBLE miss_rate
 FROM p GROUP BY model_name, suspicious_sender
 """
+
+FLUSH_LAG_SQL = """
+SELECT e.dt env_dt, CAST(c.dt - e.dt AS INTEGER) lag_days, CAST(count(*) AS BIGINT) n_rows
+FROM env_log e JOIN client_log c ON e.email_id = c.email_id WHERE c.dt IS NOT NULL GROUP BY ALL
+"""

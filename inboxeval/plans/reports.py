@@ -114,3 +114,7 @@ def episode_reward_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sender_risk_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sender_risk_by_model(joined(spark, tables_dir), tables.mail_corpus(spark, tables_dir))
+
+
+def flush_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.flush_lag(joined(spark, tables_dir))
