@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rubric as R
-from ..functions.labels import lookup, sender_is_suspicious, share
+from ..functions.labels import is_blank, lookup, sender_is_suspicious, share
 from ..schemas import REWARD_COMPONENTS
 from .marts import (_JOINED_SQL, CONFUSION_MATRIX_SQL, EPISODE_SUMMARY_SQL, MODEL_LEADERBOARD_SQL,
                     REWARD_COMPONENTS_SQL, TEMPLATE_REUSE_SQL)
@@ -245,6 +245,23 @@ def flush_lag(joined: DataFrame) -> DataFrame:
     return (matched.groupBy("env_dt", F.datediff("client_dt", "env_dt").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
+
+def answer_attempts(responses: DataFrame) -> DataFrame:
+    """Per model and task: steps answered, answers, steps answered more than once (a retry or a stored copy),
+    blank answers, and answers that repeat an earlier answer of the same step word for word.
+
+    A step is one (episode, step, email).  Answer texts are compared by their SHA-256, so only 32 bytes per answer
+    reach the shuffle; the per-step counts are combined map-side, and steps are unique enough that no key is hot.
+    """
+    step = ["model_name", "task", "episode_id", "step", "email_id"]
+    per_step = responses.groupBy(*step).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_blank("raw_text")).alias("_blank"),
+        F.count_distinct(F.sha2(F.col("raw_text"), 256)).alias("_texts"))
+    return per_step.groupBy("model_name", "task").agg(
+        F.count(F.lit(1)).alias("n_steps"), F.sum("_n").alias("n_answers"),
+        F.count_if(F.col("_n") > 1).alias("retried_steps"), F.sum("_blank").alias("blank_answers"),
+        F.sum(F.col("_n") - F.col("_texts")).alias("repeated_answers"))
+
 # --- Independent SQL statements, over tables registered under their names. --------------------------------------
 
 _SUMMARY = f"""(SELECT episode_id, episode_dt, n_steps, avg_shaped_reward,
@@ -397,3 +414,14 @@ FLUSH_LAG_SQL = """
 SELECT e.dt env_dt, CAST(c.dt - e.dt AS INTEGER) lag_days, CAST(count(*) AS BIGINT) n_rows
 FROM env_log e JOIN client_log c ON e.email_id = c.email_id WHERE c.dt IS NOT NULL GROUP BY ALL
 """
+
+ANSWER_ATTEMPTS_SQL = """
+WITH s AS (SELECT model_name, task, episode_id, step, email_id, count(*) n,
+                  count(*) FILTER (WHERE raw_text IS NULL OR regexp_full_match(raw_text, '[\\s\\x0b\\x1c-\\x1f\\x85\\xa0]*')) blanks,
+                  count(DISTINCT raw_text) texts
+           FROM model_responses GROUP BY ALL)
+SELECT model_name, task, CAST(count(*) AS BIGINT) n_steps, CAST(sum(n) AS BIGINT) n_answers,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) retried_steps, CAST(sum(blanks) AS BIGINT) blank_answers,
+       CAST(sum(n - texts) AS BIGINT) repeated_answers
+FROM s GROUP BY ALL
+"""

@@ -118,3 +118,7 @@ def sender_risk_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flush_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.flush_lag(joined(spark, tables_dir))
+
+
+def answer_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.answer_attempts(tables.model_responses(spark, tables_dir))

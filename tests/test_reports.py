@@ -10,7 +10,8 @@ from .oracle import assert_same, duck
 EXACT = ("accuracy_by_field", "top_errors", "confusion_pivot", "confusion_slices", "component_activity",
          "component_histogram", "reward_decomposition", "episode_lengths", "completion_breakdown", "phishing_rate",
          "daily_model_trend", "fallback_audit", "episode_task_scores", "template_reuse_range",
-         "episode_reward_curve", "sender_risk_by_model", "flush_lag")
+         "episode_reward_curve", "sender_risk_by_model", "flush_lag",
+         "answer_attempts")
 ORDERED = ("ranked_leaderboard", "top_templates", "recent_episodes", "episode_trace")
 
 
