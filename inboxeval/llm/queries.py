@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import decontaminate, language, simhash
+from inboxeval.llm import decontaminate, language, pieces, simhash
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +45,16 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def piece_model(path: str | None = None) -> pieces.PieceModel:
+    """The model at ``path``, by default the public one in the folder that TOKENIZER_DIR names."""
+    return pieces.PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text back."""
+    docs, model = _table(spark, tables_dir, "documents"), piece_model()
+    encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model, spark).alias("pieces"))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+                          (pieces.decode(F.col("pieces"), model, spark) == F.coalesce("text", F.lit(""))).alias("exact"))
