@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import decontaminate, language, pieces, simhash
+from inboxeval.llm import decontaminate, language, outliers, pieces, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -58,3 +58,10 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model, spark).alias("pieces"))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
                           (pieces.decode(F.col("pieces"), model, spark) == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether to keep it, judged within its language and source."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return outliers.judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                       "n_repeat_words", "base_failed", "kept", "distance")
