@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import decontaminate, language, outliers, pieces, simhash
+from inboxeval.llm import decontaminate, language, outliers, personal, pieces, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -65,3 +65,15 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return outliers.judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                        "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of exact matches per kind, a digest of their places, and all spans of every document."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal.find(F.col("text"), personal.train(docs), spark).alias("found"))
+    exact = "filter(found, s -> s.exact)"
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter(found, s -> s.exact and s.kind = '{k}')) as long)").alias(f"n_{k}")
+                    for k in personal.KINDS),
+        F.sha2(F.expr(listed.format(exact)), 256).alias("base_sha256"), F.expr(listed.format("found")).alias("spans"))
