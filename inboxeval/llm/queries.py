@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import decontaminate, language, outliers, personal, pieces, simhash
+from inboxeval.llm import decontaminate, language, outliers, personal, pieces, simhash, toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -77,3 +77,11 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(F.expr(f"cast(size(filter(found, s -> s.exact and s.kind = '{k}')) as long)").alias(f"n_{k}")
                     for k in personal.KINDS),
         F.sha2(F.expr(listed.format(exact)), 256).alias("base_sha256"), F.expr(listed.format("found")).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the labels of one fold of five."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity.train(docs, labels.where(_fold(5) != 0))
+    return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.score(F.col("text"), model, spark)
+                       .alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
