@@ -8,7 +8,7 @@ that has to be joined.  The words' rarity is their count over all documents.  Th
 2. in each document, list the positions of words that are some window's rarest, with the words around them;
 3. join those positions to the windows of that word, keep windows that fit by length and position, and compare words.
 
-What tasks are told beforehand about the benchmark is a bitmap of fixed size (``SLOTS`` bits), which can only let
+What tasks are told beforehand about the benchmark is a bitmap of fixed size, which can only let
 through positions that the join then rejects.  So neither side's size is bounded.
 
 Defined results: A-Z is lowered, and words are runs of digits, letters a-z and non-ASCII characters.  A null text has
@@ -25,11 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxeval.llm.textbatch import LOWER, Rolling, row_slices, utf8, word_bounds
+from inboxeval.llm.textbatch import LOWER, Rolling, row_slices, slot, slot_bitmap, utf8, word_bounds
 from inboxeval.session import stage
 
 WINDOW_WORDS = 10
-SLOTS = 1 << 22
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _FOUND = "n_words long, found array<struct<word: long, at: long, first: long, around: array<string>>>"
@@ -44,10 +43,6 @@ def _words(column: pa.Array) -> Iterator[tuple]:
         yield a, b - a, part, starts, ends, rows, Rolling(part).hashes(starts, ends)
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(SLOTS)).astype(np.int64)
-
-
 def _item_words(text: Column) -> Column:
     """The words of a text with their hashes."""
 
@@ -65,24 +60,15 @@ def _item_words(text: Column) -> Column:
     return split(text)
 
 
-def _bitmap(words: DataFrame) -> np.ndarray:
-    """Which of ``SLOTS`` slots the hashes in column ``word`` fall into; never more than that many values."""
-    slots = words.select(F.pmod(F.expr("cast(word as decimal(20)) + if(word < 0, 18446744073709551616, 0)"),
-                                F.lit(SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    bits = np.zeros(SLOTS, bool)
-    bits[slots.to_numpy(dtype=np.int64)] = True
-    return np.packbits(bits)
-
-
 def _frequencies(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
     """How often each word of ``words`` occurs in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(words))
+    shared = docs.sparkSession.sparkContext.broadcast(slot_bitmap(words.select("word")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             for *_, hashes in _words(batch.column(0)):
-                seen, n = np.unique(hashes[wanted[_slot(hashes)]], return_counts=True)
+                seen, n = np.unique(hashes[wanted[slot(hashes)]], return_counts=True)
                 yield pa.record_batch({"word": seen.view(np.int64), "n": n.astype(np.int64)})
 
     return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -108,7 +94,7 @@ def benchmark_windows(benchmark: DataFrame, docs: DataFrame, text: str = "text",
 
 def _positions(text: Column, prefixes: DataFrame, window: int) -> Column:
     """Word count of a text and the places of its prefix words, each with up to ``window`` - 1 words either side."""
-    shared = prefixes.sparkSession.sparkContext.broadcast(_bitmap(prefixes))
+    shared = prefixes.sparkSession.sparkContext.broadcast(slot_bitmap(prefixes.select("word")))
 
     @F.arrow_udf(_FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -121,7 +107,7 @@ def _positions(text: Column, prefixes: DataFrame, window: int) -> Column:
                 n = np.bincount(rows, minlength=count)
                 n_words[a:a + count] = n
                 row_end = np.cumsum(n)
-                for k in np.flatnonzero(wanted[_slot(hashes)]):
+                for k in np.flatnonzero(wanted[slot(hashes)]):
                     row = rows[k]
                     zero, end = row_end[row] - n[row], row_end[row]
                     low, high = max(zero, k - window + 1), min(end, k + window)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import decontaminate, language, outliers, personal, pieces, simhash, toxicity
+from inboxeval.llm import decontaminate, language, outliers, personal, pieces, repeats, simhash, toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -85,3 +85,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(_fold(5) != 0))
     return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.score(F.col("text"), model, spark)
                        .alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too, as counts and a digest."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"), with_text=False)

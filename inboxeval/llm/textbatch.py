@@ -11,8 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+SLOTS = 1 << 22  # a power of two
 
 # Separators of words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, dtype=bool)
@@ -90,3 +93,20 @@ class Rolling:
 
     def hashes(self, starts, ends) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self._inverse[starts])
+
+
+def slot(hashes: np.ndarray) -> np.ndarray:
+    """Which of ``SLOTS`` slots each 64-bit hash falls into."""
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def slot_bitmap(hashes: DataFrame) -> np.ndarray:
+    """Packed bits of the slots that the hashes in the first column fall into: of one size, however many there are.
+
+    A filter by it lets all of these hashes through, and a few others.
+    """
+    taken = hashes.select(F.col(hashes.columns[0]).bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"))
+    taken = taken.distinct().toPandas()["slot"]
+    bits = np.zeros(SLOTS, bool)
+    bits[taken.to_numpy(dtype=np.int64)] = True
+    return np.packbits(bits)
