@@ -105,7 +105,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing
     counts[bucket[bucket >= 0], column[bucket >= 0]] = n[bucket >= 0]
     prior[column[bucket < 0]] = n[bucket < 0]
     log_prob = np.log(counts + smoothing) - np.log((counts + smoothing).sum(axis=0))
-    return LanguageModel(languages, log_prob.astype(np.float32), np.log(prior + 1) - np.log((prior + 1).sum()))
+    return LanguageModel(languages, log_prob.astype(np.float32), np.log((prior + 1) / max(1, (prior + 1).sum())))
 
 
 def _predict(data: np.ndarray, offsets: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
