@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import decontaminate, language, outliers, personal, pieces, repeats, simhash, toxicity
+from inboxeval.llm import (decontaminate, language, outliers, personal, pieces, repeats, restaurants, simhash,
+                           toxicity)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -90,3 +91,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere too, as counts and a digest."""
     return repeats.remove_repeats(_table(spark, tables_dir, "documents"), with_text=False)
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a language model that has not seen one fold of seven."""
+    return restaurants.score(_table(spark, tables_dir, "documents"), _fold(7) == 2)
