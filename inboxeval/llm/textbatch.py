@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLOTS = 1 << 22  # a power of two
 
 # Separators of words: space, tab, newline, vertical tab, form feed, carriage return.
