@@ -2,7 +2,7 @@
 and replay prompts with episode context.
 
 Random draws are hashes of (seed, purpose, row key), so results depend only on the seed and the input, never on
-partitioning or retries.  The template pool is small by nature; it is broadcast only after its size is checked.
+partitioning or retries.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ DAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "March 3", "Apri
 SAFE_DOMAINS = ("example.com", "acme-corp.com", "mailhub.org", "contoso.io", "fabrikam.de")
 SUSPICIOUS_DOMAINS = ("secure-login.xyz", "account-verify.co", "payments-update.net", "it-helpdesk.xyz")
 
-MAX_BROADCAST_TEMPLATES = 100_000
-
 
 def draw(seed: int, purpose: str, *keys) -> Column:
     """A non-negative 63-bit hash of (seed, purpose, keys): a reproducible random draw."""
@@ -38,11 +36,6 @@ def pick(values, seed: int, purpose: str, *keys) -> Column:
     return F.element_at(arr, (draw(seed, purpose, *keys) % len(values) + 1).cast("int"))
 
 
-def _small(df: DataFrame, what: str) -> DataFrame:
-    """Broadcast a lookup only when its size is proven small; otherwise leave the join strategy to Spark."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_TEMPLATES else df
-
-
 def usable_templates(templates: DataFrame) -> DataFrame:
     return templates.where(in_domain(F.col("priority"), R.PRIORITIES) & in_domain(F.col("category"), R.CATEGORIES))
 
@@ -69,7 +62,7 @@ def render_corpus(templates: DataFrame, n: int = 100_000, seed: int = 0, num_par
     size = pool.count()
     ids = spark.range(n, numPartitions=num_partitions) if num_partitions else spark.range(n)
     e = ids.withColumn("_t", draw(seed, "template", "id") % F.lit(max(size, 1)))
-    e = e.join(_small(pool, "templates"), "_t", "inner")
+    e = e.join(pool, "_t", "inner")
     first, last = pick(FIRST_NAMES, seed, "first", "id"), pick(LAST_NAMES, seed, "last", "id")
     values = {
         "name": pick(FIRST_NAMES, seed, "ph_name", "id"),
@@ -85,7 +78,7 @@ def render_corpus(templates: DataFrame, n: int = 100_000, seed: int = 0, num_par
     domain = F.when(phishing, pick(SUSPICIOUS_DOMAINS, seed, "bad_domain", "id")).otherwise(
         pick(SAFE_DOMAINS, seed, "domain", "id"))
     local = F.lower(F.concat(F.substring(first, 1, 1), F.lit("."), F.regexp_replace(last, r"[^\p{L}]", "")))
-    sender = F.concat(first, F.lit(" "), last, F.lit(" <"), local, F.lit("@"), domain, F.lit(">"))
+    sender = F.concat(local, F.lit("@"), domain)
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")))
     email_id = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                            F.substring(h, 17, 4), F.lpad(F.hex("id"), 12, "0"))
@@ -139,13 +132,13 @@ def build_eval_sets(templates: DataFrame, n_sets: int = 10_000, seed: int = 0,
         F.transform(kept, lambda c: F.struct(F.lit("standard").alias("kind"), c.alias("grp"))),
         F.array(F.struct(F.lit("critical").alias("kind"), F.lit("").alias("grp")),
                 F.struct(F.lit("phishing").alias("kind"), F.lit("").alias("grp"))))))
-    slots = slots.join(_small(sizes, "sizes"), ["kind", "grp"], "inner")
+    slots = slots.join(sizes, ["kind", "grp"], "inner")
     slots = slots.withColumn("_k", draw(seed, "pick", "set_id", "kind", "grp") % F.col("_size"))
-    chosen = slots.join(_small(choices, "choices"), ["kind", "grp", "_k"], "inner")
+    chosen = slots.join(choices, ["kind", "grp", "_k"], "inner")
     cols = ["set_id", "template_pool", "template_idx", "cluster_id", "priority", "category", "subject"]
     chosen = chosen.select(*cols)
     cl = sets.withColumn("_c", draw(seed, "cluster", "set_id") % F.lit(max(cl_n, 1)))
-    cl = cl.join(_small(members, "clusters"), "_c", "inner").select(*cols)
+    cl = cl.join(members, "_c", "inner").select(*cols)
     rows = chosen.unionByName(cl)
     order = draw(seed, "order", "set_id", "template_pool", "template_idx", "cluster_id", "subject")
     step = F.row_number().over(Window.partitionBy("set_id").orderBy(order, "subject")).cast("long")
@@ -168,11 +161,12 @@ def training_messages(corpus: DataFrame, system_prompt: str) -> DataFrame:
 def recent_decisions(decided: DataFrame, k: int = 3, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Per (episode, step): up to ``k`` answers of earlier steps (largest steps first taken, listed oldest first).
 
-    Answers are first gathered per step, then a blocked scan over the steps carries the last ``k`` steps' answers,
+    The last ``k`` answers are first gathered per step, then a blocked scan over the steps carries the last ``k`` steps' answers,
     so a long episode is still spread over many tasks.
     """
     item = F.struct("step", "response_id", "priority", "category", "route")
-    per_step = decided.groupBy("episode_id", "step").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    latest = F.row_number().over(Window.partitionBy("episode_id", "step").orderBy(F.desc("response_id")))
+    per_step = decided.withColumn("_n", latest).where(F.col("_n") <= k).groupBy("episode_id", "step").agg(F.sort_array(F.collect_list(item)).alias("items"))
     scanned = ordered_scan(per_step, ["episode_id"], ["step"], history=F.col("items"), history_len=k,
                            block_size=block_size)
     earlier = F.flatten(F.col("history"))

@@ -134,4 +134,5 @@ def completion_rewards(decisions: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) ->
 
 
 def clamp_reward(raw: Column, rubric: Rubric = DEFAULT_RUBRIC) -> Column:
-    return F.least(F.greatest(raw, F.lit(rubric.reward_floor)), F.lit(rubric.reward_ceiling))
+    """``raw`` within the logged range; NULL stays NULL."""
+    return F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(rubric.reward_floor)), F.lit(rubric.reward_ceiling)))

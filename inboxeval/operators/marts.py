@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import share
+from ..functions.payload import strict_json
 from ..schemas import REWARD_COMPONENTS
 
 LEADERBOARD_COLUMNS = ("model_name", "task", "n_graded_emails", "priority_accuracy", "category_accuracy",
@@ -28,7 +29,7 @@ def reward_components(joined: DataFrame) -> DataFrame:
 
     The JSON text is parsed once per row into a VARIANT; each key is then a typed lookup.
     """
-    df = joined.withColumn("_rc", F.try_parse_json("reward_components"))
+    df = joined.withColumn("_rc", strict_json("reward_components"))
     comps = {}
     for k in REWARD_COMPONENTS:
         comps[f"_v_{k}"] = F.try_variant_get(F.col("_rc"), f"$.{k}", "variant")
@@ -72,10 +73,10 @@ def confusion_matrix(joined: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _at_last_step(value: str):
-    """``value`` of a row at the highest env step, preferring a non-NULL one (a hash aggregate, no sort)."""
-    order = F.col("env_step") * 2 + F.col(value).isNotNull().cast("long")
-    return F.max_by(value, order)
+def _last_row():
+    """Done flag and emails remaining of one row at the highest env step, preferring a row that has them."""
+    state = F.struct("env_done", "emails_remaining")
+    return F.max_by(state, F.struct("env_step", F.col("env_done").isNotNull(), F.col("emails_remaining").isNotNull()))
 
 
 def episode_summary(joined: DataFrame) -> DataFrame:
@@ -90,17 +91,17 @@ def episode_summary(joined: DataFrame) -> DataFrame:
                  F.bool_or("is_business_critical").alias("had_business_critical_email"),
                  F.bool_or("is_phishing").alias("had_phishing_email"),
                  F.max("env_step").alias("final_step"),
-                 _at_last_step("env_done").alias("reached_done"),
-                 _at_last_step("emails_remaining").alias("emails_remaining_at_cutoff")))
+                 _last_row().alias("last"))
+            .withColumns({"reached_done": F.col("last.env_done"),
+                          "emails_remaining_at_cutoff": F.col("last.emails_remaining")}).drop("last"))
 
 
 def last_step(joined: DataFrame) -> DataFrame:
     """Each episode's done flag and emails remaining at its highest logged step (top-1 per group, no sort)."""
     return (joined.where(F.col("episode_id").isNotNull())
             .groupBy("episode_id")
-            .agg(F.max("env_step").alias("final_step"),
-                 _at_last_step("env_done").alias("env_done"),
-                 _at_last_step("emails_remaining").alias("emails_remaining")))
+            .agg(F.max("env_step").alias("final_step"), _last_row().alias("last"))
+            .select("episode_id", "final_step", "last.env_done", "last.emails_remaining"))
 
 
 def _flagged(env: DataFrame):
@@ -117,10 +118,10 @@ def violation_rate(env: DataFrame) -> DataFrame:
 
 def flag_counts(env: DataFrame) -> DataFrame:
     """Occurrences of each whole flag string; rows whose flags are not a JSON array of strings add nothing."""
-    v = F.try_parse_json("email_quality_flags")
-    flags = F.when(F.schema_of_variant(v) == "ARRAY<STRING>", F.try_variant_get(v, "$", "array<string>"))
-    return (env.select(F.explode(flags).alias("flag"))
-            .where(F.col("flag").isNotNull())
+    parsed = env.select(strict_json("email_quality_flags").alias("v"))
+    flags = F.when(F.schema_of_variant("v") == "ARRAY<STRING>", F.try_variant_get("v", "$", "array<string>"))
+    return (parsed.select(flags.alias("flags")).where(~F.exists("flags", lambda x: x.isNull()))
+            .select(F.explode("flags").alias("flag"))
             .groupBy("flag").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), F.asc("flag")))
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rubric as R
-from ..functions.labels import is_blank, lookup, sender_is_suspicious, share
+from ..functions.labels import in_domain, is_blank, lookup, norm_label, pair_key, sender_is_suspicious, share
+from ..rubric import DEFAULT_RUBRIC, Rubric
 from ..schemas import REWARD_COMPONENTS
 from .marts import (_JOINED_SQL, CONFUSION_MATRIX_SQL, EPISODE_SUMMARY_SQL, MODEL_LEADERBOARD_SQL,
                     REWARD_COMPONENTS_SQL, TEMPLATE_REUSE_SQL)
@@ -31,11 +32,14 @@ def accuracy_by_field(leaderboard: DataFrame, tasks: Sequence[str] | None = None
         for f in ("priority", "category", "route")])))
 
 
-def ranked_leaderboard(leaderboard: DataFrame) -> DataFrame:
-    """Within each task, models ranked by mean task reward (best first, NULL last, ties by name)."""
+def ranked_leaderboard(leaderboard: DataFrame, by: str = "task") -> DataFrame:
+    """Within each task, models ranked by mean task reward (best first, NULL last, ties by name).
+
+    Rows are listed by task and rank, or by model and task with ``by="model_name"``.
+    """
     w = Window.partitionBy("task").orderBy(F.desc_nulls_last("avg_task_reward"), F.asc("model_name"))
     return (leaderboard.select("model_name", "task", "avg_task_reward", F.row_number().over(w).alias("rank"))
-            .orderBy(F.asc("task"), F.asc("rank")))
+            .orderBy(*(("task", "rank") if by == "task" else ("model_name", "task"))))
 
 
 def top_errors(confusion: DataFrame, field: str = "category") -> DataFrame:
@@ -45,6 +49,30 @@ def top_errors(confusion: DataFrame, field: str = "category") -> DataFrame:
             .orderBy(F.desc("n"), "model_name", "task", "true_value", "predicted_value"))
 
 
+def costly_confusions(joined: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """Per model and field, the wrong (true, predicted) pairs with the reward they have lost, largest first.
+
+    A wrong label loses its field's full weight, less the partial credit that the rubric pays for near misses.
+    Joined rows are first counted per pair, so only the few distinct pairs are priced.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), norm_label(f"true_{f}").alias("true_value"),
+                               norm_label(f"client_predicted_{f}").alias("predicted_value")) for f in FIELD_DOMAINS])
+    cells = (joined.where(F.col("model_name").isNotNull()).select("model_name", F.inline(pairs))
+             .groupBy("model_name", "field", "true_value", "predicted_value").agg(F.count(F.lit(1)).alias("n")))
+    field, pair = F.col("field"), pair_key(F.col("true_value"), F.col("predicted_value"))
+    known = F.lit(False)
+    for name, domain in FIELD_DOMAINS.items():
+        known = known | ((field == name) & in_domain(F.col("true_value"), domain))
+    right = F.coalesce((F.col("true_value") == F.col("predicted_value")) & known, F.lit(False))
+    loss = (F.when(field == "priority", rubric.priority_weight
+                   - rubric.priority_partial * F.coalesce(lookup(rubric.priority_credit, pair, 0.0), F.lit(0.0)))
+            .when(field == "category", rubric.category_weight
+                  - rubric.category_partial * F.coalesce(lookup(rubric.category_credit, pair, 0.0), F.lit(0.0)))
+            .otherwise(F.lit(rubric.route_weight)))
+    return (cells.where(~right).withColumn("loss_each", loss).withColumn("lost_reward", F.col("n") * F.col("loss_each"))
+            .orderBy("model_name", "field", F.desc("lost_reward"), "true_value", "predicted_value"))
+
+
 def top_templates(reuse: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most reused templates with their rank (a top-k: only ``k`` rows leave the map side)."""
     top = reuse.orderBy(F.desc("n_rows"), "template_pool", "template_idx").limit(k)
@@ -91,7 +119,9 @@ def confusion_pivot(confusion: DataFrame, model: str | None = None, task: str |
     domain = list(FIELD_DOMAINS[field])
     c = confusion.where(F.col("field") == field)
     if model is None and task is None:
-        c = c.join(F.broadcast(largest_slice(confusion)), ["model_name", "task"], "left_semi")
+        one = largest_slice(confusion).select(F.col("model_name").alias("m"), F.col("task").alias("t"))
+        c = c.join(F.broadcast(one), F.col("model_name").eqNullSafe(F.col("m")) & F.col("task").eqNullSafe(F.col("t")),
+                   "left_semi")
     else:
         c = c.where(F.col("model_name").eqNullSafe(model) & F.col("task").eqNullSafe(task))
     pivoted = c.groupBy("true_value").pivot("predicted_value", domain).agg(F.sum("n"))

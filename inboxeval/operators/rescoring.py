@@ -15,20 +15,34 @@ from ..functions.labels import norm_label
 from ..rubric import DEFAULT_RUBRIC, Rubric
 from ..schemas import ENV_EVENT_FIELDS, REWARD_COMPONENTS
 from ..sources.lake import utc_day
-from . import episodes, grading
+from . import episodes, grading, truth
 from .scan import DEFAULT_BLOCK_SIZE, ordered_scan
 
 ORDER = ("step", "response_id")
 
+# Decision columns the re-scoring reads.
+INPUT_COLUMNS = ("response_id", "episode_id", "step", "email_id", "priority", "category", "route", "done",
+                 "stateless_http_mode", "emails_remaining", "logged_at", *truth.TRUTH_COLUMNS, "escalation_multiplier",
+                 "template_pool", "template_idx", "email_quality_flags")
+
+
+def final_answers(decisions: DataFrame) -> DataFrame:
+    """The answer that the environment has graded at each step of an episode: the last one given for its email.
+
+    Blank first attempts and stored copies come before it.
+    """
+    last = decisions.groupBy("episode_id", "step", "email_id").agg(F.max("response_id").alias("response_id"))
+    return decisions.join(last.select("response_id"), "response_id", "left_semi")
+
 
 def rescore_episodes(decisions: DataFrame, rubric: Rubric = DEFAULT_RUBRIC,
                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Env-side step rows re-derived from answers (lenient labels joined to truth), one per answer.
+    """Env-side step rows re-derived from answers (lenient labels joined to truth), one per step and email.
 
     Expects ``response_id, episode_id, step, email_id, priority, category, route, done, stateless_http_mode,
     emails_remaining, logged_at`` and the truth columns of :func:`inboxeval.operators.truth.email_truth`.
     """
-    d = decisions.where(F.col("episode_id").isNotNull())
+    d = final_answers(decisions.where(F.col("episode_id").isNotNull()))
     d = grading.grade_decisions(d, rubric)
     d = grading.severity_terms(d, rubric)
     d = grading.phishing_terms(d, rubric)

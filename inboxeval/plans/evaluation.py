@@ -17,7 +17,7 @@ from ..sources import lake, tables
 
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient decisions and parse diagnostics for every answer; the long answer text is dropped here."""
-    r = tables.answers(spark, tables_dir)
+    r = tables.model_responses(spark, tables_dir)
     r = extract.parse_diagnostics(extract.extract_lenient(r))
     return r.drop("raw_text")
 
@@ -28,19 +28,19 @@ def decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_strict(spark: SparkSession, tables_dir: str, validate: bool = True) -> DataFrame:
-    r = tables.answers(spark, tables_dir)
+    r = tables.model_responses(spark, tables_dir)
     return extract.extract_strict(r, validate=validate).select("response_id", "priority", "category", "route")
 
 
 def extract_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = extract.extract_lenient(tables.answers(spark, tables_dir))
+    r = extract.extract_lenient(tables.model_responses(spark, tables_dir))
     return r.select("response_id", "priority", "category", "route", "priority_layer", "category_layer",
                     "route_layer")
 
 
 def parse_layer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which extraction layer answered each field, as shares per model and task."""
-    return extract.layer_mix(extract.extract_lenient(tables.answers(spark, tables_dir)))
+    return extract.layer_mix(extract.extract_lenient(tables.model_responses(spark, tables_dir)))
 
 
 def parse_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,31 +161,25 @@ def phishing_terms(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAUL
 
 def completion_rewards(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Offline training reward of each answer, scored from its tags without validation."""
-    r = extract.extract_strict(tables.answers(spark, tables_dir), validate=False).drop("raw_text")
+    r = extract.extract_strict(tables.model_responses(spark, tables_dir), validate=False).drop("raw_text")
     d = truth.attach_truth(r, tables.mail_corpus(spark, tables_dir))
     return grading.completion_rewards(d, rubric).select("response_id", "reward")
 
 
-# Decision columns the re-scoring reads.
-RESCORE_INPUT = ("response_id", "episode_id", "step", "email_id", "priority", "category", "route", "done",
-                 "stateless_http_mode", "emails_remaining", "logged_at", *truth.TRUTH_COLUMNS, "escalation_multiplier",
-                 "template_pool", "template_idx", "email_quality_flags")
-
-
 def rescore_episodes(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
-    """Env-side rows (shaped reward and components) recomputed for every answer whose email is known.
+    """Env-side rows (shaped reward and components) recomputed for every step whose email is known.
 
     The episode terms read the decisions several times, so the decisions are extracted once and staged in the
     shared folder (only the columns the re-scoring needs) rather than parsed from the answer text on every read.
     """
-    d = stage(decisions(spark, tables_dir).select(*RESCORE_INPUT), "rescore-decisions")
+    d = stage(decisions(spark, tables_dir).select(*rescoring.INPUT_COLUMNS), "rescore-decisions")
     return rescoring.rescore_episodes(d, rubric)
 
 
 def evaluate_responses(spark: SparkSession, tables_dir: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
-    """Both step-log rows of every answer as landing events: ``(response_id, stream, dt, line)``.
+    """The step-log rows of all answers as landing events: ``(response_id, stream, dt, line)``.
 
-    The env side is the re-scored row, the client side the extracted labels, diagnostics and clamped task reward;
+    The env side has a re-scored row for each step, the client side, for each answer, the extracted labels, diagnostics and clamped task reward;
     both read the answers' extraction and truth join, staged once in the shared folder.  The lines can be
     compacted like any landing file.
     """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import joins, marts, reports
-from ..session import run_dir
+from ..session import run_dir, stage
 from ..sources import lake, landing, tables
 from . import checks as check_jobs
 
@@ -34,17 +34,17 @@ def compact(lines: DataFrame, lake_root: str, quarantine: str, drift: str) -> Co
     """Classify landing lines once, append good rows to the day-partitioned lake per stream, set rejects aside
     with their reason, and record unknown keys per file.  Empty input writes nothing.
 
-    The classification is checkpointed into the shared folder so that the three writes and the counts read it
-    instead of parsing every line again; the counts are read back from what was written.
+    The classification is staged in the shared folder, so that the three writes and the counts read it instead of
+    parsing every line again.  The counts are those of the given lines, whatever the lake held before.
     """
     spark = lines.sparkSession
-    c = landing.classify(lines).where(~F.col("blank")).checkpoint()
+    c = stage(landing.classify(lines).where(~F.col("blank")), "landing-classified")
     written = {}
     for s in lake.LAKE_STREAMS:
         good = landing.conform(c, s)
         if not good.isEmpty():
             lake.write_lake(good, lake_root, s)
-            written[s] = True
+            written[s] = good
     bad = landing.rejects(c)
     has_bad = not bad.isEmpty()
     if has_bad:
@@ -54,11 +54,11 @@ def compact(lines: DataFrame, lake_root: str, quarantine: str, drift: str) -> Co
         drift_rows.write.mode("append").parquet(drift)
 
     parts = []
-    for s in written:
-        parts.append(lake.read_lake(spark, lake_root, s).groupBy("dt").agg(F.count(F.lit(1)).alias("n_written"))
+    for s, good in written.items():
+        parts.append(good.groupBy("dt").agg(F.count(F.lit(1)).alias("n_written"))
                      .select(F.lit(s).alias("stream"), "dt", "n_written", F.lit(0).cast("long").alias("n_rejected")))
     if has_bad:
-        parts.append(spark.read.parquet(quarantine).groupBy("stream", "dt").agg(F.count(F.lit(1)).alias("n_rejected"))
+        parts.append(bad.groupBy("stream", "dt").agg(F.count(F.lit(1)).alias("n_rejected"))
                      .select("stream", "dt", F.lit(0).cast("long").alias("n_written"), "n_rejected"))
     if parts:
         u = parts[0]
@@ -74,12 +74,12 @@ def compact(lines: DataFrame, lake_root: str, quarantine: str, drift: str) -> Co
 def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the landing lines table into a fresh lake; rows written and rejected per stream and day."""
     root = run_dir(spark, "compact_landing")
-    res = compact(tables.landing_text(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
+    res = compact(tables.landing_lines(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
     return res.counts
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.schema_drift(tables.landing_text(spark, tables_dir))
+    return landing.schema_drift(tables.landing_lines(spark, tables_dir))
 
 
 def land_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly refresh: compact new landing lines into the lake, rebuild the marts over the whole lake, run the
     warehouse tests, and write the ranked leaderboard as published only when every test passes."""
     root = run_dir(spark, "refresh")
-    res = compact(tables.landing_text(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
+    res = compact(tables.landing_lines(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
     env, client = tables.env_log(spark, tables_dir), tables.client_log(spark, tables_dir)
     if "env_steps" in res.streams:
         env = env.unionByName(lake.read_lake(spark, res.lake_root, "env_steps"))

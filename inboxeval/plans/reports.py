@@ -120,5 +120,9 @@ def flush_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.flush_lag(joined(spark, tables_dir))
 
 
+def costly_confusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.costly_confusions(joined(spark, tables_dir))
+
+
 def answer_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.answer_attempts(tables.model_responses(spark, tables_dir))

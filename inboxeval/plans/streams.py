@@ -14,7 +14,7 @@ def _as_stream_source(path: str) -> str:
     return path[:-len(".parquet")] + "[.]parquet" if path.endswith(".parquet") else path
 
 
-def stream_client_metrics(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_client_metrics(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per model and task client metrics, maintained by a checkpointed streaming aggregation over client_log."""
     root = run_dir(spark, "client_metrics")
     src = metrics.client_stream(spark, _as_stream_source(table_path(tables_dir, "client_log")), max_files_per_trigger)
@@ -23,8 +23,8 @@ def stream_client_metrics(spark: SparkSession, tables_dir: str, max_files_per_tr
 
 
 def rescore_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers re-scored as they stream in, episode state carried in the state store; read back when done."""
+    """Answers decided as they stream in and appended to a store, and the scores of all episodes in it."""
     root = run_dir(spark, "rescore_stream")
     rescore.run_rescore_stream(spark, _as_stream_source(table_path(tables_dir, "model_responses")),
-                               table_path(tables_dir, "mail_corpus"), f"{root}/scored", f"{root}/checkpoint")
-    return rescore.read_scored(spark, f"{root}/scored")
+                               table_path(tables_dir, "mail_corpus"), f"{root}/decisions", f"{root}/checkpoint")
+    return rescore.read_scored(spark, f"{root}/decisions")

@@ -43,24 +43,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over all cores when its scan yields fewer splits than there are cores.
-
-    Per-row work on answer and landing text (regular expressions, JSON parsing) is CPU-bound, and a small input
-    stored as one row group scans into one split, so one core would do it all.  Large inputs already scan into
-    many splits; they are returned unchanged, with no extra shuffle.  ``keys`` should be (nearly) unique per row,
-    so no key value can gather a large share of the rows in one task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a Connect session exposes neither; leave the plan alone
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh folder of the shared folder and return it read back.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..session import spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,13 +38,3 @@ def model_responses(spark, tables_dir):
 
 def landing_lines(spark, tables_dir):
     return read_table(spark, tables_dir, "landing_lines")
-
-
-def answers(spark, tables_dir):
-    """``model_responses`` spread over all cores for extraction and scoring of the answer text."""
-    return spread(model_responses(spark, tables_dir), "response_id")
-
-
-def landing_text(spark, tables_dir):
-    """``landing_lines`` spread over all cores (by file and line, so no big file lands in one task) for parsing."""
-    return spread(landing_lines(spark, tables_dir), "file_path", "line_id")

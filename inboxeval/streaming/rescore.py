@@ -1,127 +1,43 @@
-"""Re-score answers as they stream in, carrying each episode's state across micro-batches and restarts.
+"""Re-score answers as they stream in, with results that do not depend on the order in which they come.
 
-Everything that depends on one answer alone (extraction, truth join, base score, severity and phishing terms) is
-computed by built-in expressions before the stateful step.  Only the sequential episode state (streak, cluster
-routes, priority mixes, running total) is kept per episode by ``applyInPandasWithState``, in the checkpointed state
-store.  State is cleared on an event-time timeout, not on ``done``, so a replayed answer cannot reopen an episode.
-Answers of one micro-batch are applied in (step, response_id) order; answers arriving after later steps of their
-episode were already applied are scored in arrival order, and answers behind the watermark are left to the batch
-job :func:`inboxeval.operators.rescoring.rescore_episodes`.
+What an answer earns depends on the earlier steps of its episode, and answers come late, twice or without a readable
+time.  So the stream only does the work that one answer needs by itself (extraction, truth join) and appends the
+decisions to a store, exactly once.  The store carries an episode's state across micro-batches and restarts: reading
+the scores runs the blocked scans of :mod:`inboxeval.operators.rescoring` over it, which spread a long episode over
+many tasks.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from .. import rubric as R
 from .. import schemas
-from ..functions.labels import norm_label
-from ..operators import extract, grading, truth
+from ..operators import extract, rescoring, truth
 from ..rubric import DEFAULT_RUBRIC, Rubric
 
-INPUT_COLUMNS = ("response_id", "episode_id", "step", "ts", "is_perfect", "pred_p", "pred_r", "true_priority",
-                 "cluster_id", "done", "stateless_http_mode", "base_score", "urgency_multiplier", "overload_penalty",
-                 "response_time_penalty", "esc", "phishing_bonus", "miss_penalty")
-
-OUTPUT_SCHEMA = ("response_id long, episode_id string, step long, current_streak long, streak_bonus double, "
-                 "dependency_bonus double, coherence_bonus double, escalation_multiplier_delta double, "
-                 "shaped_reward double")
-
-STATE_SCHEMA = ("streak long, pred_counts array<long>, true_counts array<long>, clusters string, "
-                "total double, last_ts timestamp")
-
-
-def scored_answers(responses: DataFrame, corpus: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
-    """Per-answer terms of a (streaming) answer table joined to the static corpus."""
-    r = extract.parse_diagnostics(extract.extract_lenient(responses)).drop("raw_text")
-    d = truth.attach_truth(r, corpus)
-    d = grading.severity_terms(grading.phishing_terms(grading.grade_decisions(d, rubric), rubric), rubric)
-    return d.select(
-        "response_id", "episode_id", "step", F.try_to_timestamp("logged_at").alias("ts"), "is_perfect",
-        norm_label("priority").alias("pred_p"), norm_label("route").alias("pred_r"), "true_priority", "cluster_id",
-        "done", "stateless_http_mode", "base_score", "urgency_multiplier", "overload_penalty",
-        "response_time_penalty", F.coalesce(F.col("escalation_multiplier"), F.lit(1.0)).alias("esc"),
-        "phishing_bonus", "miss_penalty").where(F.col("episode_id").isNotNull() & F.col("ts").isNotNull())
-
-
-def _episode_step(rubric: Rubric, idle_ms: int):
-    """The per-episode state machine.  It captures only plain values and standard modules, so executors can run it
-    without this package installed."""
-    prios = list(R.PRIORITIES)
-    dependency, coherence_w = rubric.dependency_bonus, rubric.coherence_weight
-    streak_b, streak_min = rubric.streak_bonus, rubric.streak_min
-    columns = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-
-    def step(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["step", "response_id"], kind="stable")
-        if state.exists:
-            streak, pc, tc, clusters_js, total, last_ts = state.get
-            pc, tc, clusters = list(pc), list(tc), json.loads(clusters_js)
-        else:
-            streak, pc, tc, clusters, total, last_ts = 0, [0] * 4, [0] * 4, {}, 0.0, None
-        out = []
-        for r in pdf.itertuples(index=False):
-            perfect = bool(r.is_perfect) if r.is_perfect is not None and not pd.isna(r.is_perfect) else False
-            streak = streak + 1 if perfect else 0
-            if r.pred_p in prios:
-                pc[prios.index(r.pred_p)] += 1
-            if r.true_priority in prios:
-                tc[prios.index(r.true_priority)] += 1
-            dep = 0.0
-            if isinstance(r.cluster_id, str) and r.cluster_id:
-                route = r.pred_r if isinstance(r.pred_r, str) else None
-                first, n, same = clusters.get(r.cluster_id, [route, 0, True])
-                n += 1
-                same = bool(same and route is not None and route == first)
-                clusters[r.cluster_id] = [first, n, same]
-                dep = dependency if n >= 2 and same else 0.0
-            coh = 0.0
-            if bool(r.done) and not bool(r.stateless_http_mode):
-                dp, dt_ = (sum(pc) or 1), (sum(tc) or 1)
-                l1 = sum(abs(pc[i] / dp - tc[i] / dt_) for i in range(4))
-                coh = coherence_w * max(0.0, 1.0 - l1)
-            sb = streak_b if streak >= streak_min else 0.0
-            before = r.base_score * r.urgency_multiplier + sb - r.overload_penalty - r.response_time_penalty
-            after = before / r.esc if (r.esc > 1.0 and not perfect) else before
-            shaped = float(np.round(after + r.phishing_bonus - r.miss_penalty + dep + coh, 4))
-            total += shaped
-            out.append((r.response_id, key[0], r.step, streak, sb, dep, coh, after - before, shaped))
-            last_ts = r.ts if last_ts is None or r.ts > last_ts else last_ts
-        state.update((streak, pc, tc, json.dumps(clusters), total, last_ts))
-        state.setTimeoutTimestamp(int(pd.Timestamp(last_ts).value // 1_000_000) + idle_ms)
-        yield pd.DataFrame(out, columns=columns)
-
-    return step
-
 
-def rescore_stream(answers: DataFrame, rubric: Rubric = DEFAULT_RUBRIC, idle: str = "1 day",
-                   idle_ms: int = 86_400_000) -> DataFrame:
-    """The stateful re-scoring of a stream of per-answer terms (see :func:`scored_answers`)."""
-    d = answers.withWatermark("ts", idle)
-    return d.groupBy("episode_id").applyInPandasWithState(
-        _episode_step(rubric, idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def decided_answers(responses: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Decisions of a (streaming) answer table, joined to the static corpus."""
+    answers = extract.parse_diagnostics(extract.extract_lenient(responses)).drop("raw_text")
+    return truth.attach_truth(answers, corpus).select(*rescoring.INPUT_COLUMNS)
 
 
 def run_rescore_stream(spark: SparkSession, responses_path: str, corpus_path: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> None:
-    """Score every answer file not yet seen and append the rows to a Parquet sink (exactly-once), then stop."""
+    """Append the decisions of every answer file not yet seen to the store ``out`` (exactly once), then stop."""
     r = spark.readStream.schema(schemas.MODEL_RESPONSES)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    answers = scored_answers(r.parquet(responses_path), spark.read.schema(schemas.MAIL_CORPUS).parquet(corpus_path))
-    q = (rescore_stream(answers).writeStream.format("parquet").outputMode("append")
+    decided = decided_answers(r.parquet(responses_path), spark.read.schema(schemas.MAIL_CORPUS).parquet(corpus_path))
+    q = (decided.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
     q.awaitTermination(timeout_s)
 
 
-def read_scored(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)
+def read_scored(spark: SparkSession, out: str, episodes: DataFrame | None = None,
+                rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """Scores of all stored answers, or of those ``episodes`` (``episode_id``) that new answers have come in for."""
+    stored = spark.read.parquet(out)
+    if episodes is not None:
+        stored = stored.join(episodes.select("episode_id").distinct(), "episode_id", "left_semi")
+    return rescoring.rescore_episodes(stored, rubric)

@@ -26,7 +26,7 @@ def test_render_corpus_rules_and_reproducible(spark, odd_dir):
     assert len({r.email_id for r in rows}) == 3000
     for r in rows:
         assert r.priority in R.PRIORITIES and r.category in R.CATEGORIES
-        dom = r.sender.rsplit("@", 1)[1].rstrip(">")
+        dom = r.sender.rsplit("@", 1)[1]
         assert dom.endswith(R.SUSPICIOUS_SUFFIXES) == r.is_phishing
         if r.is_business_critical:
             assert r.route == "human_review"

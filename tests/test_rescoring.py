@@ -58,6 +58,7 @@ def test_evaluate_responses_lines(spark, sf_small):
     lines = evaluation.evaluate_responses(spark, sf_small)
     counts = {r.stream: r.n for r in lines.groupBy("stream").count().withColumnRenamed("count", "n").collect()}
     n = evaluation.attach_truth(spark, sf_small).count()
-    assert counts == {"env_steps": n, "client_steps": n}
+    steps = evaluation.decisions(spark, sf_small).select("episode_id", "step", "email_id").distinct().count()
+    assert counts == {"env_steps": steps, "client_steps": n}
     one = json.loads(lines.where("stream = 'env_steps'").first().line)
     assert isinstance(one["reward_components"], dict) and isinstance(one["email_quality_flags"], list)
