@@ -1,7 +1,7 @@
 """Numpy views of Arrow text batches: bounded slices of UTF-8 bytes, word bounds and 64-bit string hashes.
 
 Operators that look at every byte of the corpus run inside ``mapInArrow``.  They read the UTF-8 buffer of the text
-column directly, without building Python strings, and work on slices of a few megabytes, so a batch of very long
+column directly, without building Python strings, and work on slices of half a megabyte, so a batch of very long
 texts needs no more memory than a batch of short ones.  A null text counts as an empty one.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SLOTS = 1 << 22  # a power of two
 
 # Separators of words: space, tab, newline, vertical tab, form feed, carriage return.
