@@ -141,4 +141,4 @@ def identify(text: Column, model: LanguageModel, session) -> Column:
             yield pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)],
                                              names=["lang_pred", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that a filter on the result does not run it a second time
