@@ -234,6 +234,29 @@ def encode_rows(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> tup
     return ids[_ranges((np.cumsum(counts) - counts)[which], per_word)], per_row
 
 
+def decode_rows(model: PieceModel, ids: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+    """UTF-8 text of each row of piece ids, given how many ids each row has."""
+    widths = np.diff(model.bounds)[ids]
+    data = model.surface[_ranges(model.bounds[ids], widths)].tobytes()
+    cuts = np.concatenate([[0], np.cumsum(widths)])[np.concatenate([[0], np.cumsum(counts)])]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield data[a + (model.prefix and data[a:a + 1] == b" " and a < b):b]
+
+
+def _encoded(model: PieceModel, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per slice of a text column its bytes and row offsets, the piece ids and how many each row has."""
+    data, offsets = utf8(column)
+    for a, b in row_slices(offsets):
+        own, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        ids, counts = encode_rows(model, own, cuts)
+        yield own, cuts, ids.astype(np.int32), counts
+
+
+def _lists(ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *counts]))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def encode(text: Column, model: PieceModel, session: SparkSession) -> Column:
     """Piece ids of a text column."""
     shared = session.sparkContext.broadcast(model)
@@ -241,35 +264,45 @@ def encode(text: Column, model: PieceModel, session: SparkSession) -> Column:
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            data, offsets = utf8(column)
-            parts = [encode_rows(shared.value, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                     for a, b in row_slices(offsets)]
-            ids = np.concatenate([x.astype(np.int32) for x, _ in parts] or [np.zeros(0, np.int32)])
-            ends = np.cumsum([0, *(n for _, counts in parts for n in counts)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+            parts = [part[2:] for part in _encoded(shared.value, column)]
+            yield _lists([ids for ids, _ in parts], [counts for _, counts in parts])
 
     return to_ids(text)
 
 
+def encode_checked(text: Column, model: PieceModel, session: SparkSession) -> Column:
+    """Piece ids of a text column (``pieces``), and whether decoding them gives the text back (``exact``).
+
+    The ids are decoded where they were made, so no second Python worker has to take them in.
+    """
+    shared = session.sparkContext.broadcast(model)
+
+    @F.arrow_udf("pieces array<int>, exact boolean")
+    def to_checked_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            all_ids, all_counts, exact = [], [], []
+            for data, cuts, ids, counts in _encoded(shared.value, column):
+                own = data.tobytes()
+                exact += [back == own[a:b] for back, a, b in
+                          zip(decode_rows(shared.value, ids, counts), cuts[:-1], cuts[1:], strict=True)]
+                all_ids.append(ids)
+                all_counts.append(counts)
+            yield pa.StructArray.from_arrays([_lists(all_ids, all_counts), pa.array(exact, pa.bool_())],
+                                             ["pieces", "exact"])
+
+    return to_checked_ids(text)
+
+
 def decode(ids: Column, model: PieceModel, session: SparkSession) -> Column:
     """Text that piece ids stand for; null ids give an empty text."""
     shared = session.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
-        widths = np.diff(model.bounds)
         for column in batches:
             counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            flat = column.flatten().to_numpy(zero_copy_only=False)
-            texts, row_end = [], np.cumsum(counts)
-            for a, b in row_slices(np.concatenate([[0], row_end]), 1 << 20):
-                own = flat[row_end[a] - counts[a]:row_end[b - 1]]
-                data = model.surface[_ranges(model.bounds[own], widths[own])].tobytes()
-                cuts = np.concatenate([[0], np.cumsum(widths[own])])[np.concatenate([[0], np.cumsum(counts[a:b])])]
-                for x, y in zip(cuts[:-1], cuts[1:], strict=True):
-                    text = data[x:y]
-                    texts.append(text[model.prefix and text[:1] == b" ":].decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
+            flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(counts)])
+            yield pa.array([back.decode("utf-8", "replace") for a, b in row_slices(ends, 1 << 20)
+                            for back in decode_rows(shared.value, flat[ends[a]:ends[b]], counts[a:b])], pa.string())
 
     return to_text(ids)

@@ -55,10 +55,9 @@ def piece_model(path: str | None = None) -> pieces.PieceModel:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
-    docs, model = _table(spark, tables_dir, "documents"), piece_model()
-    encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model, spark).alias("pieces"))
-    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-                          (pieces.decode(F.col("pieces"), model, spark) == F.coalesce("text", F.lit(""))).alias("exact"))
+    docs = _table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", pieces.encode_checked(F.col("text"), piece_model(), spark).alias("found"))
+    return encoded.select("doc_id", F.size("found.pieces").cast("long").alias("n_pieces"), "found.pieces", "found.exact")
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
