@@ -7,6 +7,8 @@ Every job writes under a fresh folder of the shared folder named by ``spark.chec
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import joins, marts, reports
 from ..session import run_dir, stage
 from ..sources import lake, landing, tables
+from ..streaming import ingest
 from . import checks as check_jobs
 
 MARTS = ("reward_components", "model_leaderboard", "confusion_matrix", "episode_summary", "data_quality")
@@ -158,19 +161,25 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("tests_failed", F.lit(wh.tests_failed).cast("long"))
 
 
-def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nightly refresh: compact new landing lines into the lake, rebuild the marts over the whole lake, run the
-    warehouse tests, and write the ranked leaderboard as published only when every test passes."""
-    root = run_dir(spark, "refresh")
-    res = compact(tables.landing_lines(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/drift")
-    env, client = tables.env_log(spark, tables_dir), tables.client_log(spark, tables_dir)
-    if "env_steps" in res.streams:
-        env = env.unionByName(lake.read_lake(spark, res.lake_root, "env_steps"))
-    if "client_steps" in res.streams:
-        client = client.unionByName(lake.read_lake(spark, res.lake_root, "client_steps"))
-    wh = build_marts(env, client, f"{root}/warehouse")
+def refresh(spark: SparkSession, landing_root: str, root: str, env_history: DataFrame | None = None,
+            client_history: DataFrame | None = None, gate: DataFrame | None = None) -> DataFrame:
+    """Nightly refresh: compact landing files not seen before into the lasting lake under ``root``, rebuild the marts
+    over the whole lake, run the warehouse tests, and publish the ranked leaderboard only when every test passes.
+
+    Call it again with the same ``root``: a run without new landing files adds no rows.  Logs kept from before the
+    lake can be given as history.  ``gate`` takes the result of a further quality gate (see
+    :func:`inboxeval.plans.checks.gate`), of which any failed check blocks publishing too.  Each run writes its marts
+    and its leaderboard to folders of its own, ``runs/<UTC time>-<id>/`` and ``published/<UTC time>-<id>/``, so readers
+    of an earlier run are not disturbed.  Returns the leaderboard with the decision in ``published``.
+    """
+    ingest.ingest_incremental(spark, landing_root, f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoint")
+    env, client = (lake.read_lake(spark, f"{root}/lake", s) for s in lake.LAKE_STREAMS)
+    env = env_history.unionByName(env) if env_history is not None else env
+    client = client_history.unionByName(client) if client_history is not None else client
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    wh = build_marts(env, client, f"{root}/runs/{run}")
     ranked = reports.ranked_leaderboard(wh.marts["model_leaderboard"])
-    published = wh.tests_failed == 0
+    published = wh.tests_failed == 0 and (gate is None or check_jobs.gate_passes(gate))
     if published:
-        ranked.write.mode("overwrite").parquet(f"{root}/published/ranked_leaderboard")
+        ranked.write.parquet(f"{root}/published/{run}")
     return ranked.withColumn("published", F.lit(published))

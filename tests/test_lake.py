@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import math
 import os
 import re
 
@@ -142,10 +141,37 @@ def test_build_warehouse_counts_tests(spark, sf_small):
     assert out["data_quality"][0] == warehouse.data_quality(spark, sf_small).count()
 
 
-def test_refresh_publishes_only_when_clean(spark, sf_small):
-    rows = lakehouse.refresh_and_publish(spark, sf_small).collect()
-    assert rows and len({r.published for r in rows}) == 1
-    assert all(not math.isnan(r.avg_task_reward or 0.0) for r in rows)
+def _land(folder, name, steps, **changed):
+    """A landing file per log of made-up events that pass all tests, but for what is ``changed``."""
+    labels = {"priority": "low", "category": "spam", "route": "trash"}
+    for stream, extra in (("env_steps", {f"true_{k}": v for k, v in labels.items()} | changed),
+                          ("client_steps", {"model_name": "m1", "task": "full-triage", "task_reward": 0.5})):
+        day = folder / stream / "dt=2026-03-24"
+        day.mkdir(parents=True, exist_ok=True)
+        fields = dict(schemas.STREAM_FIELDS[stream])
+        event = {f"predicted_{k}": v for k, v in labels.items()} | extra | {
+            "event_type": stream[:-1], "logged_at": "2026-03-24T10:00:00+00:00", "episode_id": "e1", "session_id": "e1",
+            "is_phishing": False, "is_business_critical": False, "is_escalation": False, "done": False, "base_score": 0.5,
+            "shaped_reward": 0.5, "urgency_multiplier": 1.0, "current_streak": 0, "parse_ok": True, "llm_latency_ms": 9.0}
+        rows = [{k: v for k, v in event.items() if k in fields} | {"step": n, "email_id": f"m{n}"} for n in steps]
+        (day / name).write_text("".join(json.dumps(r) + "\n" for r in rows))
+
+
+def test_refresh_adds_only_new_files_and_publishes_only_clean_data(spark, tmp_path):
+    landing_root, root = tmp_path / "landing", tmp_path / "lake-root"
+
+    def refresh(**kwargs):
+        row, = lakehouse.refresh(spark, str(landing_root), str(root), **kwargs).collect()
+        published = sorted(os.listdir(root / "published"))
+        return row.published, len(published), lake.read_lake(spark, f"{root}/lake", "env_steps").count()
+
+    _land(landing_root, "a.jsonl", [1, 2])
+    assert refresh() == (True, 1, 2)
+    assert refresh() == (True, 2, 2)
+    failed = spark.createDataFrame([("a further check", 1, "fail")], "check_name string, n_failures long, status string")
+    assert refresh(gate=failed) == (False, 2, 2)
+    _land(landing_root, "b.jsonl", [3], true_category="no such category")
+    assert refresh() == (False, 2, 3)
 
 
 def test_stage_writes_once_and_reads_back(spark):
