@@ -6,8 +6,9 @@ of one document that repeat, or have the same digits in another notation, share
 Loopy message passing makes their labels agree, so a number that is written once with its country code and later
 without it is found both times.  All weights are learned from the patterns' own matches in a bounded sample of tokens.
 
-Only tokens with a digit or an at sign are nodes, and a repeated token is linked to its next occurrence alone, so the
-work grows with the text and not with the square of its repetitions.
+Only tokens with a digit or an at sign are nodes.  A repeated token is linked to an exact match of the same token where
+its document has one, however far away, and else to its next occurrence.  So an exact match counts the same for every
+repetition, and the work grows with the text and not with the square of its repetitions.
 
 Defined results: a null text has no spans.  Positions are code points, ends exclusive.  What the patterns find always
 stays; spans of the random field that overlap it are dropped.  Each row is judged by itself, so repeated rows agree.
@@ -33,7 +34,7 @@ SAMPLE_TOKENS = 20_000
 SURE = 0.9
 EVIDENCE = 12.0
 PRIOR = 5.0
-STEPS = 8
+SETTLED = 1e-3
 SLOTS = 1 << 12
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -154,6 +155,25 @@ def _links(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.repeat([0, 1], [len(near), len(same)]))
 
 
+def _anchored(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_links``, but a repeated token outside exact matches has its link to the last one of its key before it, or
+    else to the next one after it, if its document has any."""
+    i, j, kind = _links(tokens)
+    order = np.lexsort((tokens.place, tokens.key, tokens.row))
+    key, row, at = tokens.key[order], tokens.row[order], np.arange(len(order))
+    known = tokens.label[order] > 0
+    anchor = np.full(len(order), -1)
+    after = np.minimum.accumulate(np.where(known, at, len(order))[::-1])[::-1]
+    for near in (after, np.maximum.accumulate(np.where(known, at, -1))):
+        inside = np.clip(near, 0, max(0, len(order) - 1))
+        own = (near == inside) & (key[inside] == key) & (row[inside] == row)
+        anchor[order[own]] = order[inside[own]]
+    free = (kind == 0) | (anchor[i] < 0)
+    tied = np.flatnonzero((anchor >= 0) & (tokens.label == 0))
+    return (np.concatenate([i[free], anchor[tied]]), np.concatenate([j[free], tied]),
+            np.concatenate([kind[free], np.ones(len(tied), int)]))
+
+
 @dataclass(frozen=True)
 class Field:
     """Weights of the random field: per feature slot and label, and per kind of edge and pair of labels."""
@@ -210,19 +230,22 @@ def _total(x: np.ndarray) -> np.ndarray:
 def marginals(model: Field, tokens: Tokens) -> np.ndarray:
     """Chance of each label for each token, after loopy message passing over all documents at once.
 
-    Tokens inside exact matches have their label as evidence; that of all others is open.
+    Tokens inside exact matches have their label as evidence, which no message changes; that of all others is open.
+    Messages pass until they settle.  Each round moves them a little less than the one before, so they always do.
     """
     unary = model.unary[tokens.features].sum(axis=1)
     unary[tokens.label > 0] = EVIDENCE * np.eye(unary.shape[1])[tokens.label[tokens.label > 0]]
-    i, j, kind = _links(tokens)
+    i, j, kind = _anchored(tokens)
     source, target = np.concatenate([i, j]), np.concatenate([j, i])
     table = np.concatenate([model.pairs[kind], model.pairs[kind].transpose(0, 2, 1)])
     back = np.roll(np.arange(2 * len(i)), len(i))
     sent = np.zeros((2 * len(i), unary.shape[1]))
-    belief = unary
-    for _ in range(STEPS if len(i) else 0):
-        new = _total((belief[source] - sent[back])[:, :, None] + table)
-        sent = (sent + new - new.max(axis=1, keepdims=True)) / 2
+    belief, pace, moved = unary, 0.5, np.inf if len(i) else 0
+    fixed = tokens.label[source, None] > 0
+    while moved > SETTLED:
+        new = _total(np.where(fixed, unary[source], belief[source] - sent[back])[:, :, None] + table)
+        step = pace * (new - new.max(axis=1, keepdims=True) - sent)
+        sent, pace, moved = sent + step, pace * 0.99, np.abs(step).max()
         belief = unary.copy()
         np.add.at(belief, target, sent)
     chance = np.exp(belief - belief.max(axis=1, keepdims=True))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -58,6 +59,19 @@ def test_repeated_numbers_are_found_in_both_notations(spark):
     assert "555" not in texts[300] and "[email]" in texts[5]
 
 
+def test_one_exact_match_reaches_every_repetition():
+    labels = len(personal.KINDS) + 1
+    model = personal.Field(np.zeros((personal.SLOTS, labels)), np.zeros((2, labels, labels)))
+    model.unary[:, 0] = 0.3  # by themselves, tokens are rather no personal data
+    model.pairs[1] = 5 * np.eye(labels)
+    copy = "Later on, call 49 555-12345 again. "  # a made-up number
+    for before, after in ((0, 1), (0, 100), (100, 0), (60, 60)):
+        text = copy * before + "reach me at +49 555-12345 today. " + copy * after
+        spans = personal._spans(model, pa.array([text, copy * 100]))
+        assert sum("555-12345" in text[s["start"]:s["end"]] for s in spans[0]) == before + after + 1
+        assert spans[1] == []
+
+
 def test_nothing_to_learn_from(spark):
     model = personal.train(spark.createDataFrame([(None,), ("",)], "text string"))
     assert personal._spans(model, pa.array(["a@b.example 12", None])) == [
