@@ -23,10 +23,10 @@ def _key() -> Column:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts whose language cannot be told, as they hold no letter; fills in missing languages."""
+    """Drops texts without any letter; fills in missing languages, as undetermined where no row has one to learn from."""
     found = language.identify(F.col("text"), language.train(docs), spark)
-    known = docs.withColumn("lang_found", found).where(F.col("lang_found.lang_pred") != language.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_found.lang_pred")).select(*docs.columns)
+    lettered = docs.withColumn("lang_found", found).where("lang_found.score > 0")
+    return lettered.withColumn("lang", F.coalesce("lang", "lang_found.lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

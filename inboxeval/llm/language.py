@@ -4,9 +4,10 @@ Training counts the n-grams of every labelled text inside Spark tasks and sums t
 what reaches the driver is one bounded matrix (languages x ``BUCKETS``), however large the corpus.  Prediction
 broadcasts the matrix of log probabilities and scores whole texts in numpy.
 
-Defined results: a text that is null, empty or without any letter gets language ``und`` and score 0; so does every
-text when nothing labelled was given to learn from.  Equal scores go to the language that sorts first.  Repeated rows
-count as often as they occur.  Other columns pass through untouched, whatever their names.
+Defined results: a text that is null, empty or without any letter gets language ``und`` and score 0.  When nothing
+labelled was given to learn from, every other text gets ``und`` and score 1, as there is no other choice.  Equal scores
+go to the language that sorts first.  Repeated rows count as often as they occur.  Other columns pass through untouched,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -105,6 +106,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing
     counts[bucket[bucket >= 0], column[bucket >= 0]] = n[bucket >= 0]
     prior[column[bucket < 0]] = n[bucket < 0]
     log_prob = np.log(counts + smoothing) - np.log((counts + smoothing).sum(axis=0))
+    if not languages:
+        return LanguageModel((UNDETERMINED,), np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
     return LanguageModel(languages, log_prob.astype(np.float32), np.log((prior + 1) / max(1, (prior + 1).sum())))
 
 
@@ -135,7 +138,7 @@ def identify(text: Column, model: LanguageModel, session) -> Column:
         for column in batches:
             best, score = np.full(len(column), -1), np.zeros(len(column))
             data, offsets = utf8(column)
-            for a, b in row_slices(offsets) if model.languages else ():
+            for a, b in row_slices(offsets):
                 best[a:b], score[a:b] = _predict(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], model)
             names = pa.array([*model.languages, UNDETERMINED], pa.string())
             yield pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)],

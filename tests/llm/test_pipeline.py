@@ -31,6 +31,15 @@ def test_stages_drop_and_change_what_they_should(spark, tmp_path):
     assert text.startswith("write to [email] ")
 
 
+def test_texts_stay_where_no_language_is_known(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(k, _prose(rng), None, "a", 9) for k in range(5)] + [(5, "12 34 !!", None, "a", 8), (6, None, None, "a", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for _ in range(2):  # the second time, "und" is the only language to learn
+        docs = corpus_pipeline.keep_languages(spark, docs, str(tmp_path))
+        assert sorted((r.doc_id, r.lang) for r in docs.collect()) == [(k, "und") for k in range(5)]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
