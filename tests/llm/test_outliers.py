@@ -48,6 +48,19 @@ def test_outliers_are_rejected_and_ordinary_rows_kept(spark):
     assert judged.where("base_failed").count() == 0
 
 
+def test_junk_that_makes_up_a_third_of_a_source_is_rejected(spark):
+    rng, rows = random.Random(4), []
+    for k in range(600):  # made up for the test: 35 % are full of symbols, and some rows are too short to count
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) for _ in range(120)]
+        if k % 20 < 7:
+            words = ["#$%|" if rng.random() < 0.5 else w for w in words]
+        rows.append((k, " ".join(words), "en", "a"))
+    rows += [(1000 + k, "#$%| " * 9, "en", "a" if k % 9 else "short") for k in range(500)]
+    judged = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.count() == 1100
+    assert {r.doc_id for r in judged.where("kept").collect()} == {k for k in range(600) if k % 20 >= 7}
+
+
 def test_short_repeated_and_empty_texts_fail(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, "a b"), (3, "on and on " * 40)], "doc_id long, text string")
     judged = outliers.judge(docs.withColumn("lang", F.lit(None).cast("string")), by=("lang",))
