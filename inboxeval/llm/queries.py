@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import (decontaminate, language, outliers, personal, pieces, repeats, restaurants, simhash,
+from inboxeval.llm import (decontaminate, language, outliers, personal, phrases, pieces, repeats, restaurants, simhash,
                            toxicity)
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -95,3 +95,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document by a language model that has not seen one fold of seven."""
     return restaurants.score(_table(spark, tables_dir, "documents"), _fold(7) == 2)
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
