@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxeval.llm import (decontaminate, language, outliers, personal, phrases, pieces, repeats, restaurants, simhash,
-                           toxicity)
+from inboxeval.llm import (decontaminate, language, outliers, personal, phrases, pieces, prefixes, repeats, restaurants,
+                           simhash, toxicity)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -100,3 +100,8 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words stand together most."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def share_conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What storing shared first turns once would save, for conversations rebuilt on the first one of each five."""
+    return prefixes.prefix_trie(_table(spark, tables_dir, "conversations"))
