@@ -6,9 +6,9 @@ places of a phrase are an interval of the sorted suffixes, and of the sorted rev
 before or after it split that interval into those of all phrases one word longer.  Three such extensions list every phrase of
 up to four words with its count, and Spark adds up the counts of all shards.
 
-A phrase can only be frequent if its words and its word pairs are.  So words are counted first, then pairs of frequent
-words, and the index is built from stretches of frequent pairs.  Both filters are bitmaps of one fixed size.  They let
-some more phrases through, never fewer, and what comes through is counted as text, exactly.
+A phrase can only be frequent if all shorter ones in it are.  So words are counted first, then pairs of frequent words, then
+triples of frequent pairs, and the index follows these alone.  The filters are bitmaps of one fixed size.  They let some
+more phrases through, never fewer, and what comes through is counted as text, exactly.
 
 A phrase that nearly always occurs within one that extends it to the left or right is dropped in favour of that one.
 
@@ -66,6 +66,14 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
 
 
+def _joint(words: list[np.ndarray]) -> np.ndarray:
+    """Keys of phrases from those of their words."""
+    key = words[0]
+    for word in words[1:]:
+        key = mix(key * np.uint64(3) + word)
+    return key
+
+
 class _Words:
     """A shard's words in order: for each its number, and the number of the stretch of text it stands in."""
 
@@ -83,10 +91,11 @@ class _Words:
         self.stretch = (self.stretch + np.cumsum(~chosen))[chosen]
         self.number = self.number[chosen]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each word but the last: whether the next one follows it in its stretch, and a key of the two."""
-        own = self.keys[self.number]
-        return self.stretch[1:] == self.stretch[:-1], mix(own[:-1] * np.uint64(3) + own[1:])
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each window of ``size`` words: whether it lies in one stretch, and its key."""
+        own, count = self.keys[self.number], max(len(self.number) - size + 1, 0)
+        within = self.stretch[size - 1:] == self.stretch[:count]
+        return within, _joint([own[i:i + count] for i in range(size)])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
@@ -159,8 +168,11 @@ class _Index:
         self.begin = begin if side == 0 else begin[::-1]
         self.count = np.diff(np.append(new, len(at)))[real]
 
+    def keep(self, chosen: np.ndarray) -> None:
+        self.begin, self.count = [b[chosen] for b in self.begin], self.count[chosen]
 
-def _index_phrases(shard: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _index_phrases(shard: _Words, triples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length from two on: the word numbers of all phrases (a row each), and their counts."""
     gap = np.append(1, np.diff(shard.stretch) != 0)
     sequence = np.zeros(len(gap) + int(gap.sum()) + LONGEST, np.int64)
@@ -168,8 +180,12 @@ def _index_phrases(shard: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     index = _Index(sequence)
     for length in range(2, LONGEST + 1):
         index.extend(length % 2)
-        first = index.order[0][index.begin[0]]
-        yield sequence[first[:, None] + np.arange(length)] - 1, index.count
+        words = sequence[index.order[0][index.begin[0]][:, None] + np.arange(length)] - 1
+        frequent = np.ones(len(words), bool)
+        for i in range(length - 2):
+            frequent &= triples[slot(_joint(list(shard.keys[words[:, i:i + 3]].T)))]
+        index.keep(frequent)
+        yield words[frequent], index.count
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,31 +194,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "a": pa.array(np.bincount(shard.number))})
 
 
-def _count_pairs(words: Broadcast):
+def _frequent_words(batches: Iterator[pa.RecordBatch], filters: list[Broadcast]) -> Iterator[_Words]:
+    """Shards without the words, and cut between the pairs, that the filters rule out."""
+    words, *pairs = (np.unpackbits(f.value).view(bool) for f in filters[:2])
+    for shard in _shards(batches):
+        shard.keep(words[slot(shard.keys)][shard.number])
+        if pairs:
+            follows, keys = shard.runs(2)
+            follows &= pairs[0][slot(keys)]
+            if not follows.any():
+                continue
+            shard.stretch = np.append(0, np.cumsum(~follows))
+            shard.keep(np.append(follows, False) | np.append(False, follows))
+        yield shard
+
+
+def _count_runs(filters: list[Broadcast]):
+    """Counts of pairs of frequent words; given two filters, of triples of frequent pairs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(words.value).view(bool)
-        for shard in _shards(batches):
-            shard.keep(frequent[slot(shard.keys)][shard.number])
-            follows, keys = shard.pairs()
-            keys, counts = np.unique(keys[follows], return_counts=True)
-            yield pa.record_batch({"pair": pa.array(keys.view(np.int64)), "a": pa.array(counts)})
+        for shard in _frequent_words(batches, filters):
+            within, keys = shard.runs(len(filters) + 1)
+            keys, counts = np.unique(keys[within], return_counts=True)
+            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "a": pa.array(counts)})
     return count
 
 
-def _count_phrases(words: Broadcast, pairs: Broadcast):
+def _count_phrases(filters: list[Broadcast]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, together = (np.unpackbits(b.value).view(bool) for b in (words, pairs))
-        for shard in _shards(batches):
-            shard.keep(frequent[slot(shard.keys)][shard.number])
-            follows, keys = shard.pairs()
-            follows &= together[slot(keys)]
-            if follows.any():
-                shard.stretch = np.append(0, np.cumsum(~follows))
-                shard.keep(np.append(follows, False) | np.append(False, follows))
-                for numbers, counts in _index_phrases(shard):
-                    columns = (shard.word.take(pa.array(column)) for column in numbers.T)
-                    yield pa.record_batch({"lang": shard.lang.take(pa.array(numbers[:, 0])), "a": pa.array(counts),
-                                           "phrase": pc.binary_join_element_wise(*columns, " ")})
+        triples = np.unpackbits(filters[2].value).view(bool)
+        for shard in _frequent_words(batches, filters):
+            for numbers, counts in _index_phrases(shard, triples):
+                columns = (shard.word.take(pa.array(column)) for column in numbers.T)
+                yield pa.record_batch({"lang": shard.lang.take(pa.array(numbers[:, 0])), "a": pa.array(counts),
+                                       "phrase": pc.binary_join_element_wise(*columns, " ")})
     return count
 
 
@@ -213,10 +237,11 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang",
     context, total, frequent = docs.sparkSession.sparkContext, F.sum("a").alias("a"), F.col("a") >= least
     words = stage(texts.mapInArrow(_count_words, "lang string, phrase string, key long, a long")
                   .groupBy("lang", "phrase").agg(F.max("key").alias("key"), total), "phrase-words")
-    common = context.broadcast(slot_bitmap(words.where(frequent).select("key")))
-    pairs = texts.mapInArrow(_count_pairs(common), "pair long, a long").groupBy("pair").agg(total).where(frequent)
-    together = context.broadcast(slot_bitmap(pairs))
-    phrases = (texts.mapInArrow(_count_phrases(common, together), "lang string, a long, phrase string")
+    filters = [context.broadcast(slot_bitmap(words.where(frequent).select("key")))]
+    for _ in range(2):
+        runs = texts.mapInArrow(_count_runs(list(filters)), "key long, a long").groupBy("key").agg(total)
+        filters.append(context.broadcast(slot_bitmap(runs.where(frequent))))
+    phrases = (texts.mapInArrow(_count_phrases(filters), "lang string, a long, phrase string")
                .groupBy("lang", "phrase").agg(total).where(frequent))
     return words.drop("key"), stage(phrases, "phrase-counts")
 

@@ -69,7 +69,7 @@ def test_pairs_across_slices(monkeypatch):
     found = Counter()
     for shard in phrases._shards(iter([batch, batch])):
         words = [(lang, w) for lang, w in zip(shard.lang.to_pylist(), shard.word.to_pylist())]
-        for i in shard.pairs()[0].nonzero()[0]:
+        for i in shard.runs(2)[0].nonzero()[0]:
             found[words[shard.number[i]], words[shard.number[i + 1]][1]] += 1
     expected = Counter()
     for _, text, lang in rows * 2:
@@ -83,7 +83,7 @@ def test_slices_join_again_in_long_texts():
     text = "ab cd, ef " * 200_000
     shards = list(phrases._shards(iter([pa.record_batch({"lang": ["en"], "text": [text]})])))
     assert sum(len(s.number) for s in shards) == 600_000
-    assert sum(int(s.pairs()[0].sum()) for s in shards) == 600_000 - 200_001 - (len(shards) - 1)
+    assert sum(int(s.runs(2)[0].sum()) for s in shards) == 600_000 - 200_001 - (len(shards) - 1)
 
 
 def test_nothing_to_count(spark):
