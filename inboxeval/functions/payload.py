@@ -7,7 +7,7 @@ Spark ``VARIANT``s, so the rubric code can branch on each value's JSON type with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .labels import col, is_blank, py_strip
@@ -21,21 +21,9 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _repeated_keys(text: Column) -> Column:
-    """A JSON object that repeats keys of its own, each with its last value; NULL for any other text.
-
-    Spark's variant parser rejects repeated keys, while a map read from JSON keeps every entry.  The object is read
-    as the first of two entries, so that text after it shows as a broken parse or a further entry.
-    """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":{}}')), "map<string,map<string,variant>>", strict)
-
-    def last_values(entries):
-        keys = F.reverse(F.transform(entries, lambda e: e["key"]))
-        kept = F.filter(entries, lambda e, i: i == F.size(entries) - F.array_position(keys, e["key"]))
-        return F.to_variant_object(F.map_from_entries(kept))
-
-    return _once(outer, lambda o: F.when(F.size(o) == 2, _once(F.map_entries(F.map_values(o)[0]), last_values)))
+def _keep_last_of_repeated_keys() -> None:
+    """Let the session's variant parser take a repeated key's last value, as other JSON readers do, instead of failing."""
+    SparkSession.getActiveSession().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def strict_json(text) -> Column:
@@ -43,18 +31,16 @@ def strict_json(text) -> Column:
 
     ``try_parse_json`` alone stops after the first value and ignores trailing text, so the text is wrapped as the
     first element of an array whose second element is a sentinel: trailing text either breaks the parse or
-    displaces the sentinel.  An object that repeats a key has the key's last value; repeats inside nested objects
-    are a failure.
+    displaces the sentinel.  An object that repeats a key, at any depth, has the key's last value.
     """
+    _keep_last_of_repeated_keys()
+
     def checked(wrapped):
         ok = ((F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
               & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)))
         return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
-    t = col(text)
-    parsed = _once(F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_SENTINEL}"]'))), checked)
-    # Only text with the braces of an object can be one that repeats a key.
-    return F.coalesce(parsed, F.when(t.rlike(r"^\s*\{[\s\S]*\}\s*$"), _repeated_keys(t)))
+    return _once(F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(f',"{_SENTINEL}"]'))), checked)
 
 
 def _drop_fence_lines(text: Column) -> Column:

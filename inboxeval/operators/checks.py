@@ -119,12 +119,12 @@ def check_template_coverage(templates: DataFrame) -> DataFrame:
 
 
 def check_placeholders(templates: DataFrame) -> DataFrame:
-    """Unknown ``{name}`` placeholders in any subject or body, in all pools; one row per distinct finding."""
+    """Unknown placeholders, written ``{name}``, in any subject or body, in all pools; one row per distinct finding."""
     parts = templates.select("template_pool", "template_idx", "cluster_id", F.inline(F.array(
         F.struct(F.lit("subject").alias("part"), F.col("subject").alias("text")),
         F.struct(F.lit("body").alias("part"), F.col("body").alias("text")))))
-    found = F.array_except(F.regexp_extract_all(F.col("text"), F.lit(r"(?U)\{(\w+)\}"), 1),
-                           F.array(*[F.lit(k) for k in R.KNOWN_PLACEHOLDERS]))
+    found = F.array_except(F.regexp_extract_all(F.col("text"), F.lit(r"(?U)\{\w+\}"), 0),
+                           F.array(*[F.lit(f"{{{k}}}") for k in R.KNOWN_PLACEHOLDERS]))
     return (parts.select("template_pool", "template_idx", "cluster_id", "part",
                          F.explode(found).alias("placeholder")).distinct())
 
@@ -221,15 +221,6 @@ SELECT column_name, value, CAST(count(*) AS BIGINT) n FROM (
 ) GROUP BY ALL
 """
 
-CHECK_CATEGORY_SHARE_SQL = f"""
-WITH std AS (SELECT * FROM env_log WHERE NOT is_phishing AND NOT is_business_critical AND cluster_id IS NULL),
-     tot AS (SELECT count(*) total_n FROM std),
-     per AS (SELECT d.category true_category, count(s.true_category) n
-             FROM {_CATS} LEFT JOIN std s ON s.true_category = d.category GROUP BY 1)
-SELECT true_category, CAST(n AS BIGINT) n, CAST(total_n AS BIGINT) total_n FROM per, tot
-WHERE total_n > 50 AND n < 0.05 * total_n
-"""
-
 CHECK_CLUSTER_OVERFLOW_SQL = """
 SELECT episode_id, cluster_id, CAST(count(*) AS BIGINT) n FROM env_log WHERE cluster_id IS NOT NULL
 GROUP BY ALL HAVING count(*) > 2
@@ -257,8 +248,8 @@ WITH parts AS (
   UNION ALL SELECT template_pool, template_idx, cluster_id, 'body', body FROM mail_templates)
 SELECT DISTINCT template_pool, template_idx, cluster_id, part, placeholder FROM (
   SELECT template_pool, template_idx, cluster_id, part,
-         unnest(regexp_extract_all(text, '\\{(\\w+)\\}', 1)) placeholder FROM parts)
-WHERE placeholder NOT IN ('name','product','plan','day','amount','id')
+         unnest(regexp_extract_all(text, '\\{\\w+\\}')) placeholder FROM parts)
+WHERE placeholder NOT IN ('{name}','{product}','{plan}','{day}','{amount}','{id}')
 """
 
 CHECK_TEMPLATE_LABELS_SQL = f"""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.payload import is_object, recover_json as recover_json_value
-from ..operators import extract, grading, rescoring, rubrics, truth
+from ..operators import audit, extract, grading, rescoring, rubrics, truth
 from ..rubric import DEFAULT_RUBRIC, TASKS, Rubric
-from ..session import stage
+from ..session import run_dir, stage
 from ..sources import lake, tables
 
 
@@ -195,3 +195,16 @@ def to_lines(rows: DataFrame, stream: str) -> DataFrame:
     body = F.to_json(F.struct(*[F.col(n) for n, _ in schemas.STREAM_FIELDS[stream]]),
                      {"ignoreNullFields": "false"})
     return events.select("response_id", F.lit(stream).alias("stream"), "dt", body.alias("line"))
+
+
+def audit_step_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Logged steps against their stored evidence, counted per day and field.  The differing values are written to
+    ``out``, one row each, by day; by default to a fresh ``audit-*`` folder of the shared folder."""
+    root = out or run_dir(spark, "audit")
+    compared = audit.compare_steps(tables.env_log(spark, tables_dir), tables.model_responses(spark, tables_dir),
+                                   tables.mail_corpus(spark, tables_dir))
+    compared.write.parquet(f"{root}/compared")
+    compared = spark.read.parquet(f"{root}/compared")
+    (compared.select("dt", "episode_id", "step", "email_id", F.inline("differences"))
+     .write.partitionBy("dt").parquet(f"{root}/differences"))
+    return audit.count_differences(compared)

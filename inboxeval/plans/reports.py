@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import marts, reports
+from ..operators import comparisons, marts, reports
 from ..sources import tables
 from .warehouse import joined
 
@@ -126,3 +126,11 @@ def costly_confusions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.answer_attempts(tables.model_responses(spark, tables_dir))
+
+
+def leaderboard_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.leaderboard_intervals(joined(spark, tables_dir))
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.head_to_head(joined(spark, tables_dir))

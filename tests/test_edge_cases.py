@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from inboxeval.functions.payload import recover_json
 from inboxeval.operators import checks, datasets, grading, marts, reports, rescoring
 from inboxeval.plans import evaluation, lakehouse
+from inboxeval.rubric import CATEGORIES
 from inboxeval.sources import lake, tables
 from inboxeval.streaming import rescore
 
@@ -97,3 +98,16 @@ def test_a_second_compaction_counts_its_own_lines(spark, odd_dir, tmp_path):
     assert first == second
     stored = sum(lake.read_lake(spark, places[0], s).count() for s in lake.LAKE_STREAMS)
     assert stored == 2 * sum(r[2] for r in first)
+
+
+def test_category_share_counts_absent_categories_once_there_are_enough_rows(spark):
+    def missing(sizes, is_phishing=False):
+        rows = [(c, is_phishing, False, None) for c, n in sizes.items() for _ in range(n)]
+        schema = "true_category string, is_phishing boolean, is_business_critical boolean, cluster_id string"
+        return sorted(r[0] for r in checks.check_category_share(spark.createDataFrame(rows, schema)).collect())
+    first, second, *rest = CATEGORIES
+    full = {c: 10 for c in rest}
+    assert missing({**full, first: 3}) == sorted([second])
+    assert missing({**full, first: 2}) == sorted([first, second])
+    assert missing({first: 50}) == [] and missing({first: 51}) == sorted([second, *rest])
+    assert missing({first: 99}, is_phishing=True) == []

@@ -43,7 +43,7 @@ def test_matches_sql(spark, request, which, name):
 
 CHECK_CASES = {
     name: (getattr(checks_plan, name), getattr(ck, name.upper() + "_SQL"))
-    for name in ("quality_flags", "check_not_null", "check_accepted_values", "check_category_share",
+    for name in ("quality_flags", "check_not_null", "check_accepted_values",
                  "check_cluster_overflow", "check_critical_route", "check_phishing_labels",
                  "check_template_coverage", "check_placeholders", "check_template_labels",
                  "check_duplicate_subjects", "check_episode_composition", "check_cluster_pairs",

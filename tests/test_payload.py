@@ -15,6 +15,7 @@ CASES = [
     ('{"a":1,"a":2}', {"a": 2}, {"a": 2}),
     ('{"a":1,"b":[null,"x"],"a":null}', {"a": None, "b": [None, "x"]}, {"a": None, "b": [None, "x"]}),
     ('{"a":1,"a":2} junk', None, {"a": 2}),
+    ('[{"b":1,"b":2}]', [{"b": 2}], [{"b": 2}]), ('{"a":{"b":1,"b":2}}', {"a": {"b": 2}}, {"a": {"b": 2}}),
     ('{"a":1},"value":{"a":2}', None, None),
     ('{"a":1}, "end":{}', None, None),
     ("{'a':1}", None, None),
@@ -38,3 +39,12 @@ def test_landing_line_with_a_repeated_key_is_good(spark, tmp_path):
     res = lakehouse.compact(spark.createDataFrame(rows, schemas.LANDING_LINES), *(str(tmp_path / d) for d in "lqd"))
     assert [(r.step, r.email_id) for r in lake.read_lake(spark, res.lake_root, "env_steps").collect()] == [(4, "x")]
     assert [r.unknown_keys for r in spark.read.parquet(res.drift).collect()] == [["new"]]
+
+
+def test_flags_must_be_strings(spark, tmp_path):
+    lines = ['{"email_quality_flags": ["a", null]}', '{"email_quality_flags": [null]}', '{"email_quality_flags": ["a"]}',
+             '{"email_quality_flags": []}', '{"email_quality_flags": null}', '{"email_quality_flags": "a"}']
+    rows = [(k, "env_steps", "env_steps/dt=2026-03-24/a.jsonl", line) for k, line in enumerate(lines)]
+    res = lakehouse.compact(spark.createDataFrame(rows, schemas.LANDING_LINES), *(str(tmp_path / d) for d in "lqd"))
+    bad = spark.read.parquet(res.quarantine).collect()
+    assert sorted((r.line_id, r.reason) for r in bad) == [(k, "bad_type:email_quality_flags") for k in (0, 1, 5)]
