@@ -13,9 +13,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import joins, marts, reports
 from ..session import run_dir, stage
 from ..sources import lake, landing, tables
+from ..sources.runs import RunLake, new_run
 from ..streaming import ingest
 from . import checks as check_jobs
 
@@ -52,7 +54,7 @@ def compact(lines: DataFrame, lake_root: str, quarantine: str, drift: str) -> Co
     has_bad = not bad.isEmpty()
     if has_bad:
         bad.write.mode("append").partitionBy("stream").parquet(quarantine)
-    drift_rows = landing.schema_drift(c.select("file_path", "stream", "line"))
+    drift_rows = landing.unknown_keys(c).drop("dt")
     if not drift_rows.isEmpty():
         drift_rows.write.mode("append").parquet(drift)
 
@@ -118,9 +120,8 @@ def _failed_tests(results: dict) -> DataFrame:
     return out
 
 
-def build_marts(env: DataFrame, client: DataFrame, root: str) -> Warehouse:
-    """Rebuild the five marts under ``root`` (replacing earlier ones), expose all relations to SQL, and run the
-    fourteen warehouse tests.  Marts are written even when tests fail.
+def write_marts(env: DataFrame, client: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Rebuild the five marts under ``root`` (replacing earlier ones), and expose all relations to SQL.
 
     The join of the two logs feeds four marts, so it is written once and read back rather than recomputed.
     """
@@ -144,9 +145,14 @@ def build_marts(env: DataFrame, client: DataFrame, root: str) -> Warehouse:
         build().write.mode("overwrite").parquet(path)
         built[name] = spark.read.parquet(path)
         built[name].createOrReplaceTempView(name)
+    return built
+
+
+def build_marts(env: DataFrame, client: DataFrame, root: str) -> Warehouse:
+    """Write the marts and run the fourteen warehouse tests.  Marts are written even when tests fail."""
+    built = write_marts(env, client, root)
     failed = _failed_tests(check_jobs.log_checks(env, client))
-    n_failed = failed.count()
-    return Warehouse(root, built, failed, n_failed)
+    return Warehouse(root, built, failed, failed.count())
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,8 +178,9 @@ def refresh(spark: SparkSession, landing_root: str, root: str, env_history: Data
     and its leaderboard to folders of its own, ``runs/<UTC time>-<id>/`` and ``published/<UTC time>-<id>/``, so readers
     of an earlier run are not disturbed.  Returns the leaderboard with the decision in ``published``.
     """
-    ingest.ingest_incremental(spark, landing_root, f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoint")
-    env, client = (lake.read_lake(spark, f"{root}/lake", s) for s in lake.LAKE_STREAMS)
+    store = RunLake(spark, f"{root}/lake")
+    ingest.ingest_incremental(spark, landing_root, store, f"{root}/checkpoint")
+    env, client = (store.read(s, schemas.STREAM_SCHEMA[s]) for s in lake.LAKE_STREAMS)
     env = env_history.unionByName(env) if env_history is not None else env
     client = client_history.unionByName(client) if client_history is not None else client
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
@@ -183,3 +190,30 @@ def refresh(spark: SparkSession, landing_root: str, root: str, env_history: Data
     if published:
         ranked.write.parquet(f"{root}/published/{run}")
     return ranked.withColumn("published", F.lit(published))
+
+
+def rewrite_without_repeats(store: RunLake, logs: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rewrite both logs with one row for each event, and let the result take the place of all runs it was made from.
+
+    The logs are those in ``store``, unless others are given.  Readers see the old rows until the rewritten ones are
+    complete, so a rewrite that stops midway loses none.  Returns, per stream and day that held rows, how many there
+    were, how many stayed and how many were removed.
+    """
+    run, counts, replaced = new_run("rewrite"), [], []
+    for s in lake.LAKE_STREAMS:
+        if logs is None:
+            replaced += [f"{s}/{old}" for old in store.visible(s)]
+        log = logs[s] if logs else store.read(s, schemas.STREAM_SCHEMA[s])
+        store.write(lake.without_repeats(log), s, run)
+        kept = store.read_run(s, schemas.STREAM_SCHEMA[s], run)
+        both = log.select("dt", F.lit(0).alias("kept")).unionByName(kept.select("dt", F.lit(1).alias("kept")))
+        counts.append(both.groupBy(F.lit(s).alias("stream"), "dt").agg(
+            F.count_if(F.col("kept") == 0).alias("n_before"), F.count_if(F.col("kept") == 1).alias("n_kept")))
+    store.finish(run, "rewrite", {}, replaces=replaced)
+    return counts[0].unionByName(counts[1]).withColumn("n_removed", F.col("n_before") - F.col("n_kept"))
+
+
+def repair_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the two logs without events that were delivered again, into a fresh lake; what was removed per day."""
+    logs = {"env_steps": tables.env_log(spark, tables_dir), "client_steps": tables.client_log(spark, tables_dir)}
+    return rewrite_without_repeats(RunLake(spark, f"{run_dir(spark, 'repair_lake')}/lake"), logs)

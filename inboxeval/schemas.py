@@ -72,6 +72,10 @@ TABLES = {
     "landing_lines": LANDING_LINES,
 }
 
+# What compaction sets aside: rejected lines, and the keys of a file that its schema does not know.
+REJECTS = _struct([("stream", S), ("file_path", S), ("line_id", L), ("dt", DT), ("reason", S), ("line", S)])
+UNKNOWN_KEYS = _struct([("file_path", S), ("stream", S), ("dt", DT), ("unknown_keys", T.ArrayType(S))])
+
 # Stream name -> pinned event fields (without dt).
 STREAM_FIELDS = {"env_steps": ENV_EVENT_FIELDS, "client_steps": CLIENT_EVENT_FIELDS}
 STREAM_SCHEMA = {"env_steps": ENV_LOG, "client_steps": CLIENT_LOG}

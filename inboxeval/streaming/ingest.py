@@ -1,21 +1,22 @@
-"""Incremental compaction of the landing zone with Structured Streaming.
+"""Compaction of the landing zone into a lasting lake, in batches that each show as a whole or not at all.
 
 The file source remembers, in its checkpoint, which files it has read, so a restart neither skips nor repeats a
-file, and a rerun with no new files adds nothing.  Each output (one lake folder per stream, and the quarantine) is
-a Parquet file sink whose own commit log makes its writes exactly-once.  Files must be immutable once visible:
+file, and a rerun with no new files adds nothing.  Each micro-batch parses its lines once, writes the good rows of both streams,
+the rejected lines and the unknown keys, and then enters itself in the lake's ledger (see :mod:`inboxeval.sources.runs`).  A
+stop between two of these writes leaves nothing visible, and the batch is done again.  Files must be immutable once visible:
 producers add new files (as :func:`inboxeval.sources.lake.land_events` does) rather than appending to old ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
+from ..session import stage
 from ..sources import lake, landing
+from ..sources.runs import RunLake, new_run
 
-REJECTS_SCHEMA = "file_path string, line_id bigint, dt date, reason string, line string, stream string"
 STREAM_IN_PATH = r"(?:^|/)(?:stream=)?(env_steps|client_steps)/"
 
 
@@ -30,47 +31,43 @@ def landing_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: in
                       F.lit(None).cast("long").alias("line_id"), F.col("value").alias("line"))
 
 
-@dataclass
-class IngestResult:
-    lake_root: str
-    quarantine: str
+def take_in(classified: DataFrame, store: RunLake, run: str) -> dict[str, int]:
+    """Write classified lines as a run of the lake, still to be finished; returns how many lines were good and rejected.
+
+    The counts are taken while the lines are parsed, and the parsed lines are read back for each output.
+    """
+    seen, good = Observation(), F.col("reason").isNull()
+    c = stage(classified.where(~F.col("blank")).observe(
+        seen, F.count_if(~good).alias("n_rejected"),
+        *(F.count_if(good & (F.col("stream") == s)).alias(s) for s in lake.LAKE_STREAMS)), "landing-classified")
+    for s in lake.LAKE_STREAMS:
+        store.write(landing.conform(c, s), s, run)
+    store.write(landing.rejects(c), "rejects", run)
+    store.write(landing.unknown_keys(c), "unknown_keys", run)
+    return dict(seen.get)
 
 
-def ingest_incremental(spark: SparkSession, raw_root: str, lake_root: str, quarantine: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> IngestResult:
-    """Compact every file not yet seen, in one or more micro-batches, then stop (``availableNow``).
+def ingest_incremental(spark: SparkSession, raw_root: str, store: RunLake, checkpoint: str,
+                       max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> None:
+    """Compact every file not yet seen into ``store``, in one or more micro-batches, then stop (``availableNow``).
 
-    Good lines go to ``<lake_root>/<stream>`` and rejects to ``quarantine``; each sink keeps its own checkpoint
-    under ``checkpoint``.  Late files land in the day folder they are filed under.
+    Late files land in the day folder they are filed under.
     """
-    c = landing.classify(landing_stream(spark, raw_root, max_files_per_trigger)).where(~F.col("blank"))
-    sinks = {s: landing.conform(c, s) for s in lake.LAKE_STREAMS}
-    sinks["_rejects"] = landing.rejects(c)
-    queries = []
-    for name, df in sinks.items():
-        out = quarantine if name == "_rejects" else f"{lake_root.rstrip('/')}/{name}"
-        part = "stream" if name == "_rejects" else "dt"
-        q = (df.writeStream.format("parquet").outputMode("append").partitionBy(part)
-             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name.strip('_')}")
-             .trigger(availableNow=True).start(out))
-        queries.append(q)
-    for q in queries:
-        q.awaitTermination(timeout_s)
-    return IngestResult(lake_root, quarantine)
-
-
-def ingest_counts(spark: SparkSession, res: IngestResult) -> DataFrame:
-    """Rows written and rejected per (stream, dt), read back through each sink's commit log."""
-    parts = []
-    for s in lake.LAKE_STREAMS:
-        got = lake.read_lake(spark, res.lake_root, s)
-        parts.append(got.groupBy("dt").agg(F.count(F.lit(1)).alias("n_written")).select(
-            F.lit(s).alias("stream"), "dt", "n_written", F.lit(0).cast("long").alias("n_rejected")))
-    bad = spark.read.schema(REJECTS_SCHEMA).parquet(res.quarantine)
-    parts.append(bad.groupBy("stream", "dt").agg(F.count(F.lit(1)).alias("n_rejected")).select(
-        "stream", "dt", F.lit(0).cast("long").alias("n_written"), "n_rejected"))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("stream", "dt").agg(F.sum("n_written").cast("long").alias("n_written"),
-                                         F.sum("n_rejected").cast("long").alias("n_rejected"))
+    def add_batch(lines: DataFrame, batch_id: int) -> None:
+        task = f"batch-{batch_id}"
+        if not store.done(task):  # else the last attempt stopped just after its final step
+            run = new_run(task)
+            store.finish(run, task, take_in(landing.classify(lines), store, run))
+
+    q = (landing_stream(spark, raw_root, max_files_per_trigger).writeStream.foreachBatch(add_batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination(timeout_s)
+
+
+def ingest_counts(store: RunLake) -> DataFrame:
+    """Rows written and rejected per (stream, dt)."""
+    written = [store.read(s, schemas.STREAM_SCHEMA[s]).select(F.lit(s).alias("stream"), "dt", F.lit(1).alias("written"))
+               for s in lake.LAKE_STREAMS]
+    rejected = store.read("rejects", schemas.REJECTS).select("stream", "dt", F.lit(0).alias("written"))
+    return rejected.unionByName(written[0]).unionByName(written[1]).groupBy("stream", "dt").agg(
+        F.sum("written").cast("long").alias("n_written"), F.sum(1 - F.col("written")).cast("long").alias("n_rejected"))

@@ -11,6 +11,7 @@ import pytest
 from inboxeval import schemas, session
 from inboxeval.plans import lakehouse
 from inboxeval.sources import lake, landing, tables
+from inboxeval.sources.runs import RunLake
 
 INTEGRAL = (int,)
 
@@ -21,7 +22,7 @@ def _type_ok(value, dtype, name):
     if name == "reward_components":
         return isinstance(value, dict)
     if name == "email_quality_flags":
-        return isinstance(value, list) and all(v is None or isinstance(v, str) for v in value)
+        return isinstance(value, list) and all(isinstance(v, str) for v in value)
     t = dtype.simpleString()
     if t == "string":
         return isinstance(value, str)
@@ -163,7 +164,7 @@ def test_refresh_adds_only_new_files_and_publishes_only_clean_data(spark, tmp_pa
     def refresh(**kwargs):
         row, = lakehouse.refresh(spark, str(landing_root), str(root), **kwargs).collect()
         published = sorted(os.listdir(root / "published"))
-        return row.published, len(published), lake.read_lake(spark, f"{root}/lake", "env_steps").count()
+        return row.published, len(published), RunLake(spark, f"{root}/lake").read("env_steps", schemas.ENV_LOG).count()
 
     _land(landing_root, "a.jsonl", [1, 2])
     assert refresh() == (True, 1, 2)
@@ -189,3 +190,39 @@ def test_stage_without_shared_folder_returns_plan(spark, monkeypatch):
     monkeypatch.setattr(session, "run_dir", no_folder)
     df = spark.range(3)
     assert session.stage(df, "stage-test") is df
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_repair_keeps_one_row_of_each_event(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = {(r.stream, r.dt): tuple(r)[2:] for r in lakehouse.repair_lake(spark, tables_dir).collect()}
+    want = {}
+    for stream, table in (("env_steps", "env_log"), ("client_steps", "client_log")):
+        events = {}
+        for r in tables.read_table(spark, tables_dir, table).collect():
+            *event, day = r
+            want.setdefault((stream, day), [0, 0])[0] += 1
+            events[tuple(event)] = min(day, events.get(tuple(event), day))
+        for day in events.values():
+            want[stream, day][1] += 1
+    assert got == {k: (before, kept, before - kept) for k, (before, kept) in want.items()}
+
+
+def test_rewritten_lake_takes_the_place_of_the_old_one_at_once(spark, tmp_path, monkeypatch):
+    store, days = RunLake(spark, str(tmp_path)), [dt.date(2026, 3, 3), dt.date(2026, 3, 2), dt.date(2026, 3, 2)]
+    for i, day in enumerate(days):
+        for s, schema in schemas.STREAM_SCHEMA.items():
+            store.write(spark.createDataFrame([{"email_id": "x", "dt": day}], schema), s, f"r{i}")
+        store.finish(f"r{i}", "test", {})
+
+    def rows():
+        return [sorted(r.dt for r in store.read(s, schema).collect()) for s, schema in schemas.STREAM_SCHEMA.items()]
+
+    with monkeypatch.context() as broken:
+        broken.setattr(RunLake, "finish", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            lakehouse.rewrite_without_repeats(store)
+    assert rows() == [sorted(days)] * 2
+    assert sum(r.n_removed for r in lakehouse.rewrite_without_repeats(store).collect()) == 4
+    assert rows() == [days[1:2]] * 2
+    assert sum(r.n_removed for r in lakehouse.rewrite_without_repeats(store).collect()) == 0

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from inboxeval.plans import evaluation, lakehouse, streams
-from inboxeval.sources import tables
+from inboxeval.sources import lake, tables
+from inboxeval.sources.runs import RunLake
 from inboxeval.streaming import ingest, metrics, rescore
 
 from .oracle import assert_same
@@ -55,20 +56,36 @@ def test_ingest_rerun_and_late_file(spark, sf_small, tmp_path):
     lines = tables.landing_lines(spark, sf_small)
     files = [r.file_path for r in lines.select("file_path").distinct().orderBy("file_path").collect()]
     late = files[0]
-    raw, lake_root, q, ck = (str(tmp_path / x) for x in ("raw", "lake", "q", "ck"))
+    raw, ck, store = str(tmp_path / "raw"), str(tmp_path / "ck"), RunLake(spark, str(tmp_path / "lake"))
     _landing_files(lines.where(F.col("file_path") != late), raw)
-    res = ingest.ingest_incremental(spark, raw, lake_root, q, ck, max_files_per_trigger=5)
-    first = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in ingest.ingest_counts(spark, res).collect()}
-    res = ingest.ingest_incremental(spark, raw, lake_root, q, ck)
-    again = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in ingest.ingest_counts(spark, res).collect()}
+    ingest.ingest_incremental(spark, raw, store, ck, max_files_per_trigger=5)
+    first = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in ingest.ingest_counts(store).collect()}
+    ingest.ingest_incremental(spark, raw, store, ck)
+    again = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in ingest.ingest_counts(store).collect()}
     assert again == first
     _landing_files(lines.where(F.col("file_path") == late), raw)
-    res = ingest.ingest_incremental(spark, raw, lake_root, q, ck)
-    final = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in ingest.ingest_counts(spark, res).collect()}
+    ingest.ingest_incremental(spark, raw, store, ck)
+    final = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in ingest.ingest_counts(store).collect()}
     batch = {(r.stream, r.dt): (r.n_written, r.n_rejected) for r in lakehouse.compact_landing(spark, sf_small).collect()}
     assert final == batch
 
 
+def test_ingest_stopped_between_two_writes_repeats_nothing(spark, sf_small, tmp_path, monkeypatch):
+    raw, ck, store = str(tmp_path / "raw"), str(tmp_path / "ck"), RunLake(spark, str(tmp_path / "lake"))
+    _landing_files(tables.landing_lines(spark, sf_small), raw)
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest.landing, "rejects", lambda c: 1 / 0)  # both logs are written by then
+        with pytest.raises(Exception):
+            ingest.ingest_incremental(spark, raw, store, ck)
+    assert ingest.ingest_counts(store).isEmpty() and os.listdir(tmp_path / "lake" / "env_steps")
+    ingest.ingest_incremental(spark, raw, store, ck)
+    batch = {tuple(r) for r in lakehouse.compact_landing(spark, sf_small).collect()}
+    assert {tuple(r) for r in ingest.ingest_counts(store).collect()} == batch
+    facts = store.ledger().first().facts
+    assert sum(facts[s] for s in lake.LAKE_STREAMS) == sum(r[2] for r in batch)
+    assert facts["n_rejected"] == sum(r[3] for r in batch)
+
+
 def test_rescore_stream_in_batches_equals_batch(spark, odd_dir, tmp_path):
     responses = tables.model_responses(spark, odd_dir)
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
