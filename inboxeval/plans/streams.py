@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from ..streaming import metrics, rescore
+from ..streaming import live, metrics, rescore
 
 
 def _as_stream_source(path: str) -> str:
@@ -28,3 +28,11 @@ def rescore_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     rescore.run_rescore_stream(spark, _as_stream_source(table_path(tables_dir, "model_responses")),
                                table_path(tables_dir, "mail_corpus"), f"{root}/decisions", f"{root}/checkpoint")
     return rescore.read_scored(spark, f"{root}/decisions")
+
+
+def live_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress, score and streaks of every episode, kept up as its answers stream in."""
+    root = run_dir(spark, "live_episodes")
+    live.run_live_episodes(spark, _as_stream_source(table_path(tables_dir, "model_responses")),
+                           table_path(tables_dir, "mail_corpus"), f"{root}/blocks", f"{root}/checkpoint")
+    return live.current_episodes(spark, f"{root}/blocks")

@@ -72,8 +72,9 @@ TABLES = {
     "landing_lines": LANDING_LINES,
 }
 
-# What compaction sets aside: rejected lines, and the keys of a file that its schema does not know.
+# What compaction notes beside the logs: rejected lines, files taken in, and keys of a file that its schema does not know.
 REJECTS = _struct([("stream", S), ("file_path", S), ("line_id", L), ("dt", DT), ("reason", S), ("line", S)])
+LANDING_FILES = _struct([("file_path", S), ("dt", DT)])
 UNKNOWN_KEYS = _struct([("file_path", S), ("stream", S), ("dt", DT), ("unknown_keys", T.ArrayType(S))])
 
 # Stream name -> pinned event fields (without dt).
