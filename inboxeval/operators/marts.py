@@ -104,7 +104,7 @@ def last_step(joined: DataFrame) -> DataFrame:
             .select("episode_id", "final_step", "last.env_done", "last.emails_remaining"))
 
 
-def _flagged(env: DataFrame):
+def has_flags(env: DataFrame):
     f = F.col("email_quality_flags")
     return f.isNotNull() & (f != "[]")
 
@@ -112,17 +112,21 @@ def _flagged(env: DataFrame):
 def violation_rate(env: DataFrame) -> DataFrame:
     """Total rows, rows carrying any quality flag, and their ratio (NULL on an empty log)."""
     return env.agg(F.count(F.lit(1)).alias("total_rows"),
-                   F.count_if(_flagged(env)).alias("n_flagged")).withColumn(
+                   F.count_if(has_flags(env)).alias("n_flagged")).withColumn(
         "rate", F.try_divide(F.col("n_flagged").cast("double"), F.col("total_rows").cast("double")))
 
 
-def flag_counts(env: DataFrame) -> DataFrame:
-    """Occurrences of each whole flag string; rows whose flags are not a JSON array of strings add nothing."""
-    parsed = env.select(strict_json("email_quality_flags").alias("v"))
+def single_flags(env: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``flag`` of each row; rows whose flags are not a JSON array of strings add nothing."""
+    parsed = env.select(*keep, strict_json("email_quality_flags").alias("v"))
     flags = F.when(F.schema_of_variant("v") == "ARRAY<STRING>", F.try_variant_get("v", "$", "array<string>"))
-    return (parsed.select(flags.alias("flags")).where(~F.exists("flags", lambda x: x.isNull()))
-            .select(F.explode("flags").alias("flag"))
-            .groupBy("flag").agg(F.count(F.lit(1)).alias("n"))
+    return (parsed.select(*keep, flags.alias("flags")).where(~F.exists("flags", lambda x: x.isNull()))
+            .select(*keep, F.explode("flags").alias("flag")))
+
+
+def flag_counts(env: DataFrame) -> DataFrame:
+    """Occurrences of each whole flag string, most frequent first."""
+    return (single_flags(env).groupBy("flag").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), F.asc("flag")))
 
 
@@ -136,13 +140,17 @@ def template_reuse(env: DataFrame) -> DataFrame:
 
 def data_quality(env: DataFrame) -> DataFrame:
     """The flag summary, per-flag counts and per-template reuse, stacked under ``metric_type``."""
-    summary = violation_rate(env).select(
+    return stack_quality(violation_rate(env), flag_counts(env), template_reuse(env))
+
+
+def stack_quality(summary: DataFrame, flags: DataFrame, reuse: DataFrame) -> DataFrame:
+    summary = summary.select(
         F.lit("quality_flag_summary").alias("metric_type"), F.lit(None).cast("string").alias("metric_key"),
         F.col("total_rows"), F.col("n_flagged").alias("n_rows"))
-    per_flag = flag_counts(env).select(
+    per_flag = flags.select(
         F.lit("quality_flag_type").alias("metric_type"), F.col("flag").alias("metric_key"),
         F.lit(None).cast("long").alias("total_rows"), F.col("n").alias("n_rows"))
-    reuse = template_reuse(env).select(
+    reuse = reuse.select(
         F.lit("template_reuse").alias("metric_type"), F.col("template_key").alias("metric_key"),
         F.lit(None).cast("long").alias("total_rows"), "n_rows", "template_pool", "template_idx")
     return (summary.unionByName(per_flag, allowMissingColumns=True)

@@ -9,6 +9,9 @@ changed or removed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -16,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-LEDGER = "run string, task string, day date, replaces array<string>, facts map<string,bigint>"
+LEDGER = ("run string, task string, day date, replaces array<string>, facts map<string,bigint>, days array<date>, "
+          "covers array<string>")
 
 
 def new_run(task: str) -> str:
@@ -61,11 +65,22 @@ class RunLake:
         with_run = StructType([*schema, StructField("run", StringType())])
         return self._read(output, with_run).where(F.col("run").isin(*self.visible(output), *unfinished)).drop("run")
 
+    def read_days(self, output: str, schema: StructType, run_of: dict[date, str]) -> DataFrame:
+        """Each day's rows from the run that holds them."""
+        days = {}
+        for day, run in run_of.items():
+            days.setdefault(run, []).append(day)
+        chosen = [(F.col("run") == run) & F.col("dt").isin(own) for run, own in days.items()]
+        with_run = StructType([*schema, StructField("run", StringType())])
+        return self._read(output, with_run).where(reduce(or_, chosen, F.lit(False))).drop("run")
+
     def read_run(self, output: str, schema: StructType, run: str) -> DataFrame:
         """What one run wrote."""
         return self._read(f"{output}/run={run}", schema)
 
-    def finish(self, run: str, task: str, facts: dict[str, int], day=None, replaces: list[str] = ()) -> None:
-        """Make a run visible, and hide what it ``replaces`` (named ``<output>/<run>``), in one step: a file with one row."""
-        row = self.spark.createDataFrame([(run, task, day, list(replaces), facts)], LEDGER)
+    def finish(self, run: str, task: str, facts: dict[str, int], day=None, replaces: list[str] = (), days: list = (),
+               covers: list[str] = ()) -> None:
+        """Make a run visible, and hide what it ``replaces`` (named ``<output>/<run>``), in one step: a file with one row.
+        ``days`` and ``covers`` note which days a run computed, and from which other runs."""
+        row = self.spark.createDataFrame([(run, task, day, list(replaces), facts, list(days), list(covers))], LEDGER)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
