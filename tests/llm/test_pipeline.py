@@ -19,6 +19,7 @@ def test_stages_drop_and_change_what_they_should(spark, tmp_path):
     item = _prose(rng, 12)
     rows = [(k, t, "en" if k % 3 else None, "a") for k, t in enumerate(texts)]
     rows += [(100, texts[3], "en", "a"), (101, texts[3], None, None), (None, texts[4], "en", "a"), (0, texts[0], "en", "a")]
+    rows += [(5, _prose(rng), "en", "a"), (5, _prose(rng), None, "a")]  # other texts with an id that is taken
     rows += [(200, None, "en", "a"), (201, "12 34 !!", "en", "a"), (202, f"{_prose(rng)} {item} {_prose(rng)}", "en", "b")]
     rows += [(300, f"write to someone@mail.example {_prose(rng)}", "en", "a"), (None, _prose(rng), None, None)]
     docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], SCHEMA)
@@ -26,7 +27,7 @@ def test_stages_drop_and_change_what_they_should(spark, tmp_path):
     spark.createDataFrame([("x", item), (None, None)], "item_id string, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
     done = corpus_pipeline.run(spark, str(tmp_path))
-    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in done.collect()) == [-1, *range(40), 300]
+    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in done.collect()) == sorted([-1, 5, 5, *range(40), 300])
     text = done.where("doc_id = 300").select(pieces.decode(done.pieces, piece_model(), spark)).first()[0]
     assert text.startswith("write to [email] ")
 
