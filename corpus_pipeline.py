@@ -6,7 +6,7 @@ itself.  Documents without an id take part in all stages: they go by a number ma
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxeval.llm import decontaminate, language, personal, pieces, simhash
@@ -16,10 +16,15 @@ from inboxeval.session import stage
 KEY = "document key"
 
 
-def _key() -> Column:
-    """The document's id; without one, a number above all ordinary ids."""
-    made = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + (1 << 62)
-    return F.coalesce(F.col("doc_id"), made)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number that tells its texts apart: the id, or one above all ordinary ids that is made from the text
+    where there is no id or another text has the same one."""
+    made = F.xxhash64(F.coalesce("text", F.lit("")))
+    shared = stage(docs.groupBy("doc_id").agg(F.min(made).alias("a"), F.max(made).alias("b"))
+                   .where("a != b").select(F.col("doc_id").alias("shared id")), "corpus-shared-ids")
+    own = F.when(F.col("shared id").isNull(), F.col("doc_id"))
+    return docs.join(shared, docs.doc_id == F.col("shared id"), "left").withColumn(
+        KEY, F.coalesce(own, F.shiftrightunsigned(made, 2) + (1 << 62))).drop("shared id")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +35,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the least id; one row of a repeated id."""
-    keyed = docs.withColumn(KEY, _key())
+    """Keeps one document of each group of near duplicates, the one with the least id; one of repeated rows."""
+    keyed = _keyed(docs)
     groups = simhash.near_duplicates(keyed, doc_id=KEY)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(KEY))
     return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
@@ -39,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    keyed = docs.withColumn(KEY, _key())
+    keyed = _keyed(docs)
     found = decontaminate.contamination(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), doc_id=KEY)
     leaked = found.where("n_hit > 0").select(F.col("doc_id").alias(KEY))
     return keyed.join(leaked, KEY, "left_anti").select(*docs.columns)
