@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.payload import is_object, recover_json as recover_json_value
-from ..operators import audit, extract, grading, rescoring, rubrics, truth
+from ..operators import audit, extract, grading, marts, rescoring, rubrics, truth
 from ..rubric import DEFAULT_RUBRIC, TASKS, Rubric
 from ..session import run_dir, stage
 from ..sources import lake, tables
@@ -208,3 +208,25 @@ def audit_step_log(spark: SparkSession, tables_dir: str, out: str | None = None)
     (compared.select("dt", "episode_id", "step", "email_id", F.inline("differences"))
      .write.partitionBy("dt").parquet(f"{root}/differences"))
     return audit.count_differences(compared)
+
+
+def evaluate_and_rank(spark: SparkSession, tables_dir: str, out: str | None = None,
+                      rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """From raw answers to a leaderboard: both scored step logs and the ranking are written under ``out``, by default a
+    fresh ``ranking-*`` folder of the shared folder.
+
+    Of several answers of one model to the same email at the same step of a task, the latest counts.
+    """
+    root = out or run_dir(spark, "ranking")
+    same = Window.partitionBy("model_name", "task", "episode_id", "step", "email_id").orderBy(F.desc("response_id"))
+    latest = (decisions(spark, tables_dir).where("model_name is not null")
+              .withColumn("_again", F.row_number().over(same)).where("_again = 1").drop("_again"))
+    d = stage(latest, "ranking-decisions")
+    scored = task_scores(d, rubric)
+    for stream, rows in (("env_steps", rescoring.rescore_episodes(d, rubric)), ("client_steps", rescoring.client_rows(scored))):
+        lake.write_lake(rows.select(*schemas.STREAM_SCHEMA[stream].names), root, stream)
+    board = marts.model_leaderboard(grading.grade_decisions(scored, rubric))
+    best = Window.partitionBy("task").orderBy(F.desc_nulls_last("avg_task_reward"), "model_name")
+    board.select(*(c for c in board.columns if c != "avg_task_reward"), "avg_task_reward",
+                 F.row_number().over(best).alias("rank")).write.parquet(f"{root}/leaderboard")
+    return spark.read.parquet(f"{root}/leaderboard")
