@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import comparisons, marts, reports
+from ..operators import comparisons, marts, reports, shifts
 from ..sources import tables
 from .warehouse import joined
 
@@ -134,3 +134,7 @@ def leaderboard_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.head_to_head(joined(spark, tables_dir))
+
+
+def find_score_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.find_score_shifts(joined(spark, tables_dir))
