@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..session import run_dir
 from ..sources.tables import table_path
-from ..streaming import live, metrics, rescore
+from ..streaming import live, metrics, rescore, watch
 
 
 def _as_stream_source(path: str) -> str:
@@ -36,3 +37,13 @@ def live_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     live.run_live_episodes(spark, _as_stream_source(table_path(tables_dir, "model_responses")),
                            table_path(tables_dir, "mail_corpus"), f"{root}/blocks", f"{root}/checkpoint")
     return live.current_episodes(spark, f"{root}/blocks")
+
+
+def watch_runs(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counts and alarms of every evaluation run, kept up as landing lines of both sides stream in."""
+    root = run_dir(spark, "watch_runs")
+    r = spark.readStream.schema(schemas.LANDING_LINES)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    watch.watch(r.parquet(_as_stream_source(table_path(tables_dir, "landing_lines"))), f"{root}/runs", f"{root}/checkpoint")
+    return watch.current_runs(spark, f"{root}/runs")
