@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..session import run_dir
+from ..sources.runs import RunLake
 from ..sources.tables import table_path
 from ..streaming import live, metrics, rescore, watch
 
@@ -24,11 +25,12 @@ def stream_client_metrics(spark: SparkSession, tables_dir: str, max_files_per_tr
 
 
 def rescore_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers decided as they stream in and appended to a store, and the scores of all episodes in it."""
+    """Scores of all episodes, kept up as their answers stream in."""
     root = run_dir(spark, "rescore_stream")
+    store = RunLake(spark, f"{root}/lake")
     rescore.run_rescore_stream(spark, _as_stream_source(table_path(tables_dir, "model_responses")),
-                               table_path(tables_dir, "mail_corpus"), f"{root}/decisions", f"{root}/checkpoint")
-    return rescore.read_scored(spark, f"{root}/decisions")
+                               table_path(tables_dir, "mail_corpus"), store, f"{root}/checkpoint")
+    return rescore.read_scored(store)
 
 
 def live_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

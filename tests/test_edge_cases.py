@@ -11,6 +11,7 @@ from inboxeval.operators import checks, datasets, grading, marts, reports, resco
 from inboxeval.plans import evaluation, lakehouse
 from inboxeval.rubric import CATEGORIES
 from inboxeval.sources import lake, tables
+from inboxeval.sources.runs import RunLake
 from inboxeval.streaming import rescore
 
 
@@ -82,11 +83,11 @@ def test_stream_scores_do_not_depend_on_arrival(spark, odd_dir, tmp_path):
     cuts = answers.approxQuantile("response_id", [0.33, 0.66], 0)
     parts = [answers.where(f"response_id > {cuts[1]}"), answers.where(f"response_id <= {cuts[0]}"),
              answers.where(f"response_id > {cuts[0]} and response_id <= {cuts[1]}")]
-    corpus = os.path.join(odd_dir, "mail_corpus.parquet")
+    store, corpus = RunLake(spark, f"{tmp_path}/out"), os.path.join(odd_dir, "mail_corpus.parquet")
     for k, part in enumerate(parts):
         part.coalesce(1).write.parquet(f"{tmp_path}/in/part={k}")
-        rescore.run_rescore_stream(spark, f"{tmp_path}/in/*", corpus, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
-    got = {r.response_id: r.shaped_reward for r in rescore.read_scored(spark, f"{tmp_path}/out").collect()}
+        rescore.run_rescore_stream(spark, f"{tmp_path}/in/*", corpus, store, f"{tmp_path}/checkpoint")
+    got = {r.response_id: r.shaped_reward for r in rescore.read_scored(store).collect()}
     whole = rescore.decided_answers(answers, tables.mail_corpus(spark, odd_dir))
     assert got == {r.response_id: r.shaped_reward for r in rescoring.rescore_episodes(whole).collect()}
     assert any(k % 10 == 0 for k in got)

@@ -92,9 +92,24 @@ def test_rescore_stream_in_batches_equals_batch(spark, odd_dir, tmp_path):
     for i, part in enumerate(_split(responses, 3, "logged_at")):
         part.coalesce(1).write.parquet(f"{src}/part={i}")
     corpus = os.path.join(odd_dir, "mail_corpus.parquet")
-    rescore.run_rescore_stream(spark, f"{src}/*", corpus, out, ck, max_files_per_trigger=1)
-    got = {r.response_id: r.shaped_reward for r in rescore.read_scored(spark, out).collect()}
+    store = RunLake(spark, out)
+    rescore.run_rescore_stream(spark, f"{src}/*", corpus, store, ck, max_files_per_trigger=1)
+    got = {r.response_id: r.shaped_reward for r in rescore.read_scored(store).collect()}
     want = {r.response_id: r.shaped_reward for r in evaluation.rescore_episodes(spark, odd_dir).collect()}
     assert set(got) == set(want)
     bad = [k for k in want if abs(got[k] - want[k]) > 1e-9]
     assert not bad, bad[:10]
+
+
+def test_rescore_stream_leaves_other_episodes_alone(spark, odd_dir, tmp_path):
+    responses = tables.model_responses(spark, odd_dir)
+    src, ck = (str(tmp_path / x) for x in ("src", "ck"))
+    store, corpus = RunLake(spark, str(tmp_path / "out")), os.path.join(odd_dir, "mail_corpus.parquet")
+    responses.where("step > 1").coalesce(1).write.parquet(f"{src}/part=0")
+    rescore.run_rescore_stream(spark, f"{src}/*", corpus, store, ck)
+    late = responses.where("step <= 1").orderBy("response_id").limit(3).select("episode_id", "response_id")
+    responses.join(late.select("response_id"), "response_id", "left_semi").select(responses.columns).coalesce(1).write.parquet(
+        f"{src}/part=1")
+    rescore.run_rescore_stream(spark, f"{src}/*", corpus, store, ck)
+    again = {r.episode_id for r in store.read("scores", rescore.SCORES).where("batch = 1").select("episode_id").collect()}
+    assert again and again <= {r.episode_id for r in late.collect()}
