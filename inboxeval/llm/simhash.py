@@ -30,6 +30,8 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
 TILE_ROWS = 4096
+# Tiles of one bit-count cell that one join key covers; larger cells are spread over several keys.
+GROUP_TILES = 64
 _HASHES_AT_ONCE = 1 << 18
 
 
@@ -105,8 +107,11 @@ def _compare(radius: int):
     return compare
 
 
-def links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Links (a, b) that connect all ids whose distinct fingerprints (``print``, ``id``) differ in few enough bits."""
+def links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS, group_tiles: int = GROUP_TILES) -> DataFrame:
+    """Links (a, b) that connect all ids whose distinct fingerprints (``print``, ``id``) differ in few enough bits.
+
+    A tile is sent once to each group of tiles that it has to be compared with, so no task gets all pairs of a frequent cell.
+    """
     halves = prints.select("print", "id", F.bit_count(F.shiftrightunsigned("print", 32)).alias("hi"),
                            F.bit_count(F.col("print").bitwiseAND(F.lit(0xFFFFFFFF))).alias("lo"))
     sizes = halves.groupBy("hi", "lo").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))  # 33 x 33 rows at most
@@ -120,7 +125,11 @@ def links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -
                          .alias("step"))
             .select((F.col("hi") + F.col("step.h")).alias("hi"), (F.col("lo") + F.col("step.l")).alias("lo"),
                     ((F.col("step.h") == 0) & (F.col("step.l") == 0)).alias("same"), F.col("part").alias("of"), "left"))
-    pairs = left.join(tiles, ["hi", "lo"]).where("not same or of <= part").select("left", F.col("tile").alias("right"))
+    group = F.floor(F.col("part") / group_tiles).alias("group")
+    groups = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("parts") - 1) / group_tiles))).alias("group")
+    left = left.join(F.broadcast(sizes), ["hi", "lo"]).select(*left.columns, groups)
+    right = tiles.select("hi", "lo", "part", "tile", group)
+    pairs = left.join(right, ["hi", "lo", "group"]).where("not same or of <= part").select("left", F.col("tile").alias("right"))
     return pairs.mapInArrow(_compare(radius), "a long, b long")
 
 

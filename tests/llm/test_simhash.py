@@ -3,6 +3,7 @@
 import random
 
 from inboxeval.llm import simhash
+from inboxeval.llm.components import connected_components
 
 
 def test_components_equal_brute_force(spark):
@@ -21,3 +22,14 @@ def test_components_equal_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got == {k: (f"{prints[k]:016x}", least[k]) for k in range(len(texts))}
+
+
+def test_links_do_not_depend_on_how_cells_are_cut(spark):
+    rng = random.Random(5)
+    prints = {rng.getrandbits(64) & 0xFFFF | 0xFF0000 for _ in range(300)}  # close together, in few cells
+    rows = spark.createDataFrame([(p, k) for k, p in enumerate(sorted(prints))], "print long, id long")
+    parts = []
+    for cut in ({}, {"tile_rows": 7, "group_tiles": 2}, {"tile_rows": 1, "group_tiles": 1}):
+        found = connected_components(simhash.links(rows, 2, **cut)).collect()
+        parts.append({(r.node, r.component) for r in found})
+    assert parts[0] and parts[0] == parts[1] == parts[2]
