@@ -3,11 +3,14 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from inboxeval.llm import phrases
+from inboxeval.llm.textbatch import SLOTS
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -82,8 +85,33 @@ def test_pairs_across_slices(monkeypatch):
 def test_slices_join_again_in_long_texts():
     text = "ab cd, ef " * 200_000
     shards = list(phrases._shards(iter([pa.record_batch({"lang": ["en"], "text": [text]})])))
-    assert sum(len(s.number) for s in shards) == 600_000
-    assert sum(int(s.runs(2)[0].sum()) for s in shards) == 600_000 - 200_001 - (len(shards) - 1)
+    assert sum(len(s.number) * s.times for s in shards) == 600_000
+    assert sum(int(s.runs(2)[0].sum()) * s.times for s in shards) == 600_000 - 200_001
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 50])
+def test_phrases_across_shards(monkeypatch, size):
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 11)
+    monkeypatch.setattr(phrases, "SHARD_WORDS", size)
+    rows = made_up_rows(4)
+    batch = pa.record_batch({"lang": [r[2] for r in rows], "text": [r[1] for r in rows]})
+    every = SimpleNamespace(value=np.full(SLOTS // 8, 255, np.uint8))
+    found, expected = Counter(), Counter()
+    for counted in (phrases._count_words, phrases._count_phrases([every] * 3)):
+        for part in counted(iter([batch])):
+            for row in part.to_pylist():
+                found[row["lang"], row["phrase"]] += row["a"]
+    for _, text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            expected.update((lang or "und", " ".join(words[i:i + n])) for n in range(1, 5) for i in range(len(words) - n + 1))
+    assert found == expected
+
+
+def test_words_that_are_also_names_of_languages(spark):
+    rows = [(i, "es de la", lang) for i, lang in enumerate(["es", "de", "la"] * 4)]
+    found = phrases.collocations(spark.createDataFrame(rows, SCHEMA).coalesce(1), least=4)
+    assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 4, 25)
 
 
 def test_nothing_to_count(spark):
