@@ -20,11 +20,18 @@ from ..sources.runs import RunLake, new_run
 STREAM_IN_PATH = r"(?:^|/)(?:stream=)?(env_steps|client_steps)/"
 
 
-def landing_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing lines as a stream: (file_path, stream, line_id, line), the stream and day taken from the path."""
+def landing_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Landing lines as a stream: (file_path, stream, line_id, line), the stream and day taken from the path.
+
+    At most one of the two limits of a micro-batch may be given.  One by bytes suits many small files: each batch has fixed
+    costs, so their number should grow with the data and not with the files.
+    """
     r = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     raw = r.load(raw_root)
     path = F.col("_metadata.file_path")
     return raw.select(path.alias("file_path"), F.regexp_extract(path, STREAM_IN_PATH, 1).alias("stream"),
@@ -48,7 +55,8 @@ def take_in(classified: DataFrame, store: RunLake, run: str) -> dict[str, int]:
 
 
 def ingest_incremental(spark: SparkSession, raw_root: str, store: RunLake, checkpoint: str,
-                       max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, timeout_s: int | None = None,
+                       max_bytes_per_trigger: int | None = None) -> None:
     """Compact every file not yet seen into ``store``, in one or more micro-batches, then stop (``availableNow``).
 
     Late files land in the day folder they are filed under.
@@ -59,7 +67,7 @@ def ingest_incremental(spark: SparkSession, raw_root: str, store: RunLake, check
             run = new_run(task)
             store.finish(run, task, take_in(landing.classify(lines), store, run))
 
-    q = (landing_stream(spark, raw_root, max_files_per_trigger).writeStream.foreachBatch(add_batch)
+    q = (landing_stream(spark, raw_root, max_files_per_trigger, max_bytes_per_trigger).writeStream.foreachBatch(add_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination(timeout_s)
 

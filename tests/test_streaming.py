@@ -1,6 +1,7 @@
 """Streaming jobs: restarts, reruns, late files and batching give the batch answers."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,17 @@ def test_rescore_stream_leaves_other_episodes_alone(spark, odd_dir, tmp_path):
     rescore.run_rescore_stream(spark, f"{src}/*", corpus, store, ck)
     again = {r.episode_id for r in store.read("scores", rescore.SCORES).where("batch = 1").select("episode_id").collect()}
     assert again and again <= {r.episode_id for r in late.collect()}
+
+
+def test_many_small_landing_files_make_few_batches(spark, tmp_path):
+    for k in range(40):  # made-up events
+        folder = tmp_path / "landing" / "env_steps" / f"dt=2026-03-0{k % 3 + 1}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"events-{k}.jsonl").write_text(f'{{"email_id": "made-up-{k}"}}\n')
+    for most, batches in ((1 << 20, 1), (400, 3)):  # each file has some 27 bytes
+        store = RunLake(spark, str(tmp_path / f"lake-{most}"))
+        ingest.ingest_incremental(spark, str(tmp_path / "landing"), store, str(tmp_path / f"checkpoint-{most}"),
+                                  max_bytes_per_trigger=most)
+        assert store.ledger().count() == batches
+        assert sorted(map(tuple, ingest.ingest_counts(store).collect())) == [
+            ("env_steps", date(2026, 3, k + 1), n, 0) for k, n in enumerate((14, 13, 13))]
