@@ -47,6 +47,31 @@ def test_probabilities_add_up_to_one(spark):
     assert np.all(frequent < 1.001) and np.median(frequent) > 0.8
 
 
+def test_rare_words_are_contexts(spark):
+    """What follows a rare word is learned, though neither word is frequent."""
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(3000)]
+    follows = dict(zip(words, rng.sample(words, len(words)), strict=True))
+    texts = [" ".join(w for a in rng.sample(words, 20) for w in (a, follows[a])) for _ in range(600)]
+    pairs = [rng.choice(words) for _ in range(100)]
+    texts += [" ".join((a, follows[a])) for a in pairs] + [" ".join((a, follows[follows[a]])) for a in pairs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in restaurants.score(docs, F.col("doc_id") >= 600).collect()}
+    learned, other = (sum(rows[k] for k in range(a, a + 100)) / 100 for a in (600, 700))
+    assert learned > other + 1.5
+
+
+def test_parts_make_one_model(spark, monkeypatch):
+    """Dealt out to many parts, the model gives nearly the same scores as in one part."""
+    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string")
+    scores = []
+    for tokens in (10**9, 1000):
+        monkeypatch.setattr(restaurants, "PART_TOKENS", tokens)
+        rows = restaurants.score(docs, F.col("doc_id") % 5 == 3).collect()
+        scores.append([r.score / r.n_tokens for r in sorted(rows, key=lambda r: r.doc_id)])
+    assert np.abs(np.subtract(*scores)).mean() < 0.02
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = restaurants.score(docs, F.lit(True)).collect()
