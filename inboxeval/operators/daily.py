@@ -13,6 +13,10 @@ from ..functions.labels import true_or_false
 from . import marts
 
 _LABELS = ("priority", "category", "route")
+# Of the joined logs, the columns that the parts are made from.
+JOINED = ("episode_id", "env_step", "email_id", "env_dt", "model_name", "task", "task_reward", "shaped_reward", "reward_components",
+          *(f"true_{x}" for x in _LABELS), *(f"client_predicted_{x}" for x in _LABELS), *(f"{x}_ok" for x in _LABELS), "is_perfect",
+          "is_phishing", "is_business_critical", "current_streak", "env_done", "emails_remaining")
 
 
 def day_parts(env: DataFrame, joined: DataFrame) -> dict[str, DataFrame]:

@@ -13,48 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import reports
-from ..session import run_dir, stage
+from ..operators import joins, reports
+from ..session import run_dir, side_by_side, stage
 from ..sources import lake, landing, tables
 from ..sources.runs import RunLake, new_run
-from ..streaming.ingest import take_in
-from . import checks, lakehouse
+from ..streaming.ingest import write_lines
+from . import checks, current, lakehouse
 
 
-def run_night(store: RunLake, night: date, classified: DataFrame, arrived: DataFrame, history: dict[str, DataFrame],
-              templates: DataFrame, corpus: DataFrame) -> bool:
-    """Take in the files that have ``arrived`` by ``night`` and that no earlier run has; False if there are none.
+def run_night(store: RunLake, night: date, lines: DataFrame, files: DataFrame, history: dict[str, DataFrame],
+              templates: DataFrame, corpus: DataFrame) -> None:
+    """Take in the classified ``lines`` of the ``files`` that arrived on ``night``.
 
-    ``classified`` holds the landing zone's lines, and ``history`` what each log held before the lake, read where it is.
-    Marts go to ``marts/<run>`` and a published leaderboard to ``published/<run>``, so that readers of an earlier night are
-    not disturbed.
+    ``history`` is what each log held before the lake, read where it is.  Only the days that the new rows touch are computed
+    again for the marts (see :mod:`inboxeval.plans.current`).  Marts go to ``marts/<run>``, and a published leaderboard to
+    ``published/<run>``, so that readers of an earlier night are not disturbed.
     """
-    taken = store.read("files", schemas.LANDING_FILES).select("file_path")
-    new = stage(arrived.where(F.col("arrived") <= F.lit(night)).join(taken, "file_path", "left_anti"), "nightly-files")
-    n_files = new.count()
-    if not n_files:
-        return False
-    run = new_run("night")
-    store.write(new.select("file_path", F.col("arrived").alias("dt")), "files", run)
-    counts = take_in(classified.join(new.select("file_path"), "file_path", "left_semi"), store, run)
+    run, earlier = new_run("night"), current.mart_runs(store, "night")
+    counts = files.agg(F.count(F.lit(1)).alias("n_files"), *(F.sum(c).alias(c) for c in (*lake.LAKE_STREAMS, "n_rejected"))).first()
+    store.write(files.select("file_path", F.col("arrived").alias("dt")), "files", run)
+    write_lines(lines, store, run)
     env, client = (history[s].unionByName(store.read(s, schemas.STREAM_SCHEMA[s], run)) for s in lake.LAKE_STREAMS)
-    marts = lakehouse.write_marts(env, client, f"{store.root}/marts/{run}")
+    days = current.reopened(store, env, [run]) if earlier else [r.dt for r in env.select("dt").distinct().collect()]
     gate = checks.gate({**checks.log_checks(env, client), **checks.source_checks(templates, corpus)})
-    failed = gate.where("status = 'fail'").count()
+    marts = current.write_marts(store, run, env, client, days, earlier)
+    lakehouse.expose(env, client, joins.steps_joined(env, client), marts)
+    failed, *sizes = side_by_side(gate.where("status = 'fail'").count, env.count, client.count)
     if not failed:
         reports.ranked_leaderboard(marts["model_leaderboard"]).write.parquet(f"{store.root}/published/{run}")
-    store.finish(run, "night", {**counts, "n_files": n_files, "lake_rows": env.count() + client.count(),
-                                "failed_checks": failed}, day=night)
-    return True
+    store.finish(run, "night", {**counts.asDict(), "lake_rows": sum(sizes), "failed_checks": failed,
+                                "number": len(earlier)}, day=night, days=days)
 
 
 def catch_up(store: RunLake, lines: DataFrame, history: dict[str, DataFrame], templates: DataFrame,
              corpus: DataFrame) -> DataFrame:
-    """Run every night on which files arrived and that is not done yet, in order; the ledger of all nights so far."""
-    classified = stage(landing.classify(lines), "nightly-lines")
-    arrived = stage(landing.arrivals(classified), "nightly-arrivals")
-    for night in sorted(r.arrived for r in arrived.select("arrived").distinct().collect()):
-        run_night(store, night, classified, arrived, history, templates, corpus)
+    """Run every night on which files arrived that no earlier run has taken in, in order; the ledger of all nights so far."""
+    taken = store.read("files", schemas.LANDING_FILES).select("file_path")
+    classified = stage(landing.classify(lines.join(taken, "file_path", "left_anti")), "nightly-lines")
+    files = stage(landing.arrivals(classified), "nightly-files")
+    dated = stage(classified.join(files.select("file_path", "arrived"), "file_path"), "nightly-dated", by=("arrived",))
+    for night in sorted(r.arrived for r in files.select("arrived").distinct().collect()):
+        new = F.col("arrived") == F.lit(night)
+        run_night(store, night, dated.where(new), files.where(new), history, templates, corpus)
     facts = {n: F.col(f"facts.{f}").alias(n) for n, f in (
         ("n_files", "n_files"), ("env_rows", "env_steps"), ("client_rows", "client_steps"), ("n_rejected", "n_rejected"),
         ("lake_rows", "lake_rows"), ("failed_checks", "failed_checks"))}

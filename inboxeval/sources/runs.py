@@ -70,7 +70,8 @@ class RunLake:
         days = {}
         for day, run in run_of.items():
             days.setdefault(run, []).append(day)
-        chosen = [(F.col("run") == run) & F.col("dt").isin(own) for run, own in days.items()]
+        chosen = [(F.col("run") == run) & (F.col("dt").isin(own) | (F.col("dt").isNull() & F.lit(None in own)))
+                  for run, own in days.items()]
         with_run = StructType([*schema, StructField("run", StringType())])
         return self._read(output, with_run).where(reduce(or_, chosen, F.lit(False))).drop("run")
 

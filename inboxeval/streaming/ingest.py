@@ -9,11 +9,13 @@ producers add new files (as :func:`inboxeval.sources.lake.land_events` does) rat
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..session import stage
+from ..session import side_by_side, stage
 from ..sources import lake, landing
 from ..sources.runs import RunLake, new_run
 
@@ -38,6 +40,13 @@ def landing_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: in
                       F.lit(None).cast("long").alias("line_id"), F.col("value").alias("line"))
 
 
+def write_lines(classified: DataFrame, store: RunLake, run: str) -> None:
+    """Write classified lines as outputs of a run: good rows per log, rejected lines and unknown keys.  Reads them four times."""
+    outputs = {s: landing.conform(classified, s) for s in lake.LAKE_STREAMS}
+    outputs |= {"rejects": landing.rejects(classified), "unknown_keys": landing.unknown_keys(classified)}
+    side_by_side(*(partial(store.write, rows, name, run) for name, rows in outputs.items()))
+
+
 def take_in(classified: DataFrame, store: RunLake, run: str) -> dict[str, int]:
     """Write classified lines as a run of the lake, still to be finished; returns how many lines were good and rejected.
 
@@ -47,10 +56,7 @@ def take_in(classified: DataFrame, store: RunLake, run: str) -> dict[str, int]:
     c = stage(classified.where(~F.col("blank")).observe(
         seen, F.count_if(~good).alias("n_rejected"),
         *(F.count_if(good & (F.col("stream") == s)).alias(s) for s in lake.LAKE_STREAMS)), "landing-classified")
-    for s in lake.LAKE_STREAMS:
-        store.write(landing.conform(c, s), s, run)
-    store.write(landing.rejects(c), "rejects", run)
-    store.write(landing.unknown_keys(c), "unknown_keys", run)
+    write_lines(c, store, run)
     return dict(seen.get)
 
 

@@ -5,6 +5,7 @@ import json
 import os
 
 from inboxeval import schemas
+from inboxeval.operators import joins, marts
 from inboxeval.plans import lakehouse, nightly
 from inboxeval.sources import tables
 from inboxeval.sources.runs import RunLake
@@ -47,3 +48,29 @@ def test_every_file_is_added_once_on_its_night(spark, sf_small, tmp_path):
     before = sorted(os.listdir(tmp_path / "env_steps"))
     assert nightly.nightly_runs(spark, sf_small, str(tmp_path)).collect() == got
     assert sorted(os.listdir(tmp_path / "env_steps")) == before
+
+
+def _log(spark, schema, *rows):
+    return spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in rows], schema)
+
+
+def test_a_night_computes_only_the_days_that_its_rows_touch(spark, tmp_path):
+    days = [dt.date(2026, 3, d) for d in range(1, 6)]
+    history = {
+        "env_steps": _log(spark, schemas.ENV_LOG, *(
+            {"email_id": e, "episode_id": "x", "step": i, "shaped_reward": 1.0, "category_ok": True, "dt": days[i]} for i, e in enumerate("abc"))),
+        "client_steps": _log(spark, schemas.CLIENT_LOG, {"email_id": "a", "model_name": "m", "task": "t", "task_reward": 0.5, "dt": days[0]})}
+    # Made-up lines: a new step on the fourth, and on the fifth a late answer to the email of the second.
+    late = {"email_id": "b", "model_name": "m", "task": "t", "task_reward": 1.0, "logged_at": "2026-03-05T01:00:00+00:00"}
+    step = {"email_id": "d", "episode_id": "x", "step": 3, "shaped_reward": 2.0, "logged_at": "2026-03-04T01:00:00+00:00"}
+    lines = _log(spark, schemas.TABLES["landing_lines"],
+                 {"line_id": 1, "stream": "env_steps", "file_path": "env_steps/dt=2026-03-04/f", "line": json.dumps(step)},
+                 {"line_id": 2, "stream": "client_steps", "file_path": "client_steps/dt=2026-03-05/f", "line": json.dumps(late)})
+    store = RunLake(spark, str(tmp_path))
+    nightly.catch_up(store, lines, history, *(_log(spark, schemas.TABLES[t]) for t in ("mail_templates", "mail_corpus")))
+    first, second = store.ledger().orderBy("day").collect()
+    assert (sorted(first.days), second.days) == (days[:4], [days[1]])
+    joined = joins.steps_joined(*(h.unionByName(store.read(s, schemas.STREAM_SCHEMA[s])) for s, h in history.items()))
+    for name, build in (("model_leaderboard", marts.model_leaderboard), ("episode_summary", marts.episode_summary)):
+        want = build(joined)
+        assert spark.read.parquet(f"{tmp_path}/marts/{second.run}/{name}").select(want.columns).collect() == want.collect()
