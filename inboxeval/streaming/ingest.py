@@ -9,6 +9,7 @@ producers add new files (as :func:`inboxeval.sources.lake.land_events` does) rat
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,9 +43,12 @@ def landing_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: in
 
 def write_lines(classified: DataFrame, store: RunLake, run: str) -> None:
     """Write classified lines as outputs of a run: good rows per log, rejected lines and unknown keys.  Reads them four times."""
-    outputs = {s: landing.conform(classified, s) for s in lake.LAKE_STREAMS}
-    outputs |= {"rejects": landing.rejects(classified), "unknown_keys": landing.unknown_keys(classified)}
-    side_by_side(*(partial(store.write, rows, name, run) for name, rows in outputs.items()))
+    def write(name: str, rows: Callable[[DataFrame], DataFrame]) -> None:
+        store.write(rows(classified), name, run)
+
+    outputs = {s: partial(landing.conform, stream=s) for s in lake.LAKE_STREAMS}
+    outputs |= {"rejects": landing.rejects, "unknown_keys": landing.unknown_keys}
+    side_by_side(*(partial(write, name, rows) for name, rows in outputs.items()))
 
 
 def take_in(classified: DataFrame, store: RunLake, run: str) -> dict[str, int]:
