Hand watch_runs one pandas column per email

Symptom: watch_runs spent most of its CPU in Python, far more than counting a few events per email needs.
Evidence: An email has two or three events, and each call of the state function set up about nine pandas columns going in and seven coming out. Over 154,317 lines that stage took 182 task seconds, 4 of them JVM CPU.
Fix: An email's events reach Python as one struct column, and its changes leave as one, summed per run. Counts, alarms and the kept state are the same.
Effect: at 1 GB of input CPU 3053 -> 1920 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 15534 -> 10149 s, shuffle 0.87 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 109 -> 126 s, peak JVM execution memory of a task 187 -> 187 MB; with hot keys, at 1 GB of input CPU 3439 -> 1921 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -8,6 +8,7 @@ events without an email have nothing to wait for and are spread by their content
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,31 +48,39 @@ def run_events(lines: DataFrame) -> DataFrame:
 
 
 def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changes that an email's new events make, one row per run."""
     logged, counted, *waiting = state.get if state.exists else (False, [], [], [], [])
-    counted, waiting, changes = set(counted), list(zip(*waiting)), []
+    counted, waiting, changes = set(counted), list(zip(*waiting)), defaultdict(lambda: dict.fromkeys(COUNTS, 0))
     for batch in batches:
-        columns = ("is_env", "content", *RUN, "is_empty", "is_silent")
-        for is_env, content, *run, empty, silent in zip(*(batch[c].tolist() for c in columns)):
-            if is_env:
+        for event in batch["event"]:
+            if event["is_env"]:
                 logged = True
-            elif content not in counted:
-                counted.add(content)
-                waiting.append(tuple(run))
-                changes.append((*run, 1, 1, int(empty), int(silent)))
+            elif event["content"] not in counted:
+                counted.add(event["content"])
+                run = tuple(event[c] for c in RUN)
+                waiting.append(run)
+                changes[run]["n_answers"] += 1
+                changes[run]["n_unmatched"] += 1
+                changes[run]["n_empty"] += event["is_empty"]
+                changes[run]["n_silent"] += event["is_silent"]
     if logged:
-        changes += [(*run, 0, -1, 0, 0) for run in waiting]
+        for run in waiting:
+            changes[run]["n_unmatched"] -= 1
         waiting = []
     state.update((logged, sorted(counted), *([run[k] for run in waiting] for k in range(len(RUN)))))
     if changes:
-        yield pd.DataFrame(changes, columns=RUN + COUNTS)
+        yield pd.DataFrame({"change": [{**dict(zip(RUN, run)), **counts} for run, counts in changes.items()]})
 
 
 def watch(lines: DataFrame, out: str, checkpoint: str, timeout_s: int | None = None) -> None:
     """Take in every landing line not yet seen.  Each batch adds its changes of counts to ``<out>/changes`` and then the alarms of
     the runs it touched, as they stand, to ``<out>/alarms``."""
     spark = lines.sparkSession
-    changes = run_events(lines).groupBy("email").applyInPandasWithState(
-        _match, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
+    events = run_events(lines)
+    # Most emails have two or three events, so setting up pandas columns is most of the work: one goes in and one comes out.
+    events = events.select("email", F.struct(*(c for c in events.columns if c != "email")).alias("event"))
+    changes = events.groupBy("email").applyInPandasWithState(
+        _match, f"change struct<{_CHANGES}>", _STATE, "update", GroupStateTimeout.NoTimeout).select("change.*")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy(*RUN).agg(*(F.sum(c).alias(c) for c in COUNTS))
