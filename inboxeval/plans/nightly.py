@@ -22,10 +22,11 @@ from . import checks, current, lakehouse
 
 
 def run_night(store: RunLake, night: date, lines: DataFrame, files: DataFrame, history: dict[str, DataFrame],
-              templates: DataFrame, corpus: DataFrame) -> None:
+              sources: DataFrame) -> None:
     """Take in the classified ``lines`` of the ``files`` that arrived on ``night``.
 
-    ``history`` is what each log held before the lake, read where it is.  Only the days that the new rows touch are computed
+    ``history`` is what each log held before the lake, read where it is, and ``sources`` the outcome of the template and corpus
+    checks, which join those of the logs in the gate.  Only the days that the new rows touch are computed
     again for the marts (see :mod:`inboxeval.plans.current`).  Marts go to ``marts/<run>``, and a published leaderboard to
     ``published/<run>``, so that readers of an earlier night are not disturbed.
     """
@@ -35,7 +36,7 @@ def run_night(store: RunLake, night: date, lines: DataFrame, files: DataFrame, h
     write_lines(lines, store, run)
     env, client = (history[s].unionByName(store.read(s, schemas.STREAM_SCHEMA[s], run)) for s in lake.LAKE_STREAMS)
     days = current.reopened(store, env, [run]) if earlier else [r.dt for r in env.select("dt").distinct().collect()]
-    gate = checks.gate({**checks.log_checks(env, client), **checks.source_checks(templates, corpus)})
+    gate = checks.gate(checks.log_checks(env, client)).unionByName(sources)
     marts = current.write_marts(store, run, env, client, days, earlier)
     lakehouse.expose(env, client, joins.steps_joined(env, client), marts)
     failed, *sizes = side_by_side(gate.where("status = 'fail'").count, env.count, client.count)
@@ -47,14 +48,20 @@ def run_night(store: RunLake, night: date, lines: DataFrame, files: DataFrame, h
 
 def catch_up(store: RunLake, lines: DataFrame, history: dict[str, DataFrame], templates: DataFrame,
              corpus: DataFrame) -> DataFrame:
-    """Run every night on which files arrived that no earlier run has taken in, in order; the ledger of all nights so far."""
+    """Run every night on which files arrived that no earlier run has taken in, in order; the ledger of all nights so far.
+
+    Templates and corpus are the same for all nights of one call, so their checks run once, and each night's gate counts them.
+    """
     taken = store.read("files", schemas.LANDING_FILES).select("file_path")
     classified = stage(landing.classify(lines.join(taken, "file_path", "left_anti")), "nightly-lines")
     files = stage(landing.arrivals(classified), "nightly-files")
     dated = stage(classified.join(files.select("file_path", "arrived"), "file_path"), "nightly-dated", by=("arrived",))
-    for night in sorted(r.arrived for r in files.select("arrived").distinct().collect()):
+    nights = sorted(r.arrived for r in files.select("arrived").distinct().collect())
+    if nights:
+        sources = stage(checks.gate(checks.source_checks(templates, corpus)), "nightly-source-checks")
+    for night in nights:
         new = F.col("arrived") == F.lit(night)
-        run_night(store, night, dated.where(new), files.where(new), history, templates, corpus)
+        run_night(store, night, dated.where(new), files.where(new), history, sources)
     facts = {n: F.col(f"facts.{f}").alias(n) for n, f in (
         ("n_files", "n_files"), ("env_rows", "env_steps"), ("client_rows", "client_steps"), ("n_rejected", "n_rejected"),
         ("lake_rows", "lake_rows"), ("failed_checks", "failed_checks"))}

@@ -6,7 +6,7 @@ import os
 
 from inboxeval import schemas
 from inboxeval.operators import joins, marts
-from inboxeval.plans import lakehouse, nightly
+from inboxeval.plans import checks, lakehouse, nightly
 from inboxeval.sources import tables
 from inboxeval.sources.runs import RunLake
 
@@ -74,3 +74,23 @@ def test_a_night_computes_only_the_days_that_its_rows_touch(spark, tmp_path):
     for name, build in (("model_leaderboard", marts.model_leaderboard), ("episode_summary", marts.episode_summary)):
         want = build(joined)
         assert spark.read.parquet(f"{tmp_path}/marts/{second.run}/{name}").select(want.columns).collect() == want.collect()
+
+
+def test_templates_and_corpus_are_checked_once_and_count_every_night(spark, tmp_path, monkeypatch):
+    calls, source_checks = [], checks.source_checks
+    monkeypatch.setattr(checks, "source_checks", lambda *tables: calls.append(tables) or source_checks(*tables))
+    # Made-up lines of two nights, and templates and emails that break several checks; some of their fields are null.
+    lines = _log(spark, schemas.TABLES["landing_lines"], *(
+        {"line_id": d, "stream": "env_steps", "file_path": f"env_steps/dt=2026-03-0{d}/f", "line": json.dumps(
+            {"email_id": str(d), "logged_at": f"2026-03-0{d}T01:00:00+00:00"})} for d in (1, 2)))
+    templates = _log(spark, schemas.TABLES["mail_templates"], *[{"template_pool": "standard", "subject": "s", "body": "{nobody}"}] * 2)
+    corpus = _log(spark, schemas.TABLES["mail_corpus"], {"email_id": "1", "episode_id": "x", "step": 1, "template_pool": "standard"})
+    logs = {"env_steps": _log(spark, schemas.ENV_LOG), "client_steps": _log(spark, schemas.CLIENT_LOG)}
+    store = RunLake(spark, str(tmp_path))
+    got = nightly.catch_up(store, lines, logs, templates, corpus).collect()
+    assert len(calls) == 1
+    env = store.read("env_steps", schemas.STREAM_SCHEMA["env_steps"])
+    gate = checks.gate({**checks.log_checks(env, logs["client_steps"]), **source_checks(templates, corpus)})
+    failed_sources = checks.gate(source_checks(templates, corpus)).where("status = 'fail'").count()
+    assert got[1].failed_checks == gate.where("status = 'fail'").count() and not got[1].published
+    assert failed_sources > 0 and all(r.failed_checks >= failed_sources for r in got)
